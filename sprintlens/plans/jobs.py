@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sprintlens.params import DEFAULT_SPRINT, Sprint
+from sprintlens.plans.calendar import CalendarAnalysis
 from sprintlens.plans.inputs import load_inputs
 from sprintlens.plans.sprint import SprintAnalysis
 
@@ -126,3 +127,65 @@ def scoped_commit_count(spark: SparkSession, base_dir: str, sprint: Sprint = DEF
 
 def scoped_repo_count(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT) -> DataFrame:
     return analysis(spark, base_dir, sprint).scoped_repo_count()
+
+
+# ---- reports over the whole sprint calendar --------------------------------
+def calendar_analysis(spark: SparkSession, base_dir: str) -> CalendarAnalysis:
+    inputs = load_inputs(spark, base_dir)
+    return CalendarAnalysis(inputs.commits, inputs.sprints, inputs.scope)
+
+
+def sprint_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar_analysis(spark, base_dir).sprint_bounds()
+
+
+def latest_commit_per_repo_by_sprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar_analysis(spark, base_dir).latest_commit_per_repo_by_sprint()
+
+
+def top_repos_by_sprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar_analysis(spark, base_dir).top_repos_by_sprint()
+
+
+def top_authors_by_sprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar_analysis(spark, base_dir).top_authors_by_sprint()
+
+
+def absent_authors_by_sprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar_analysis(spark, base_dir).absent_authors_by_sprint()
+
+
+def late_commits_by_sprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar_analysis(spark, base_dir).late_commits_by_sprint()
+
+
+def late_repos_by_sprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar_analysis(spark, base_dir).late_repos_by_sprint()
+
+
+def repo_rosters_by_sprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar_analysis(spark, base_dir).repo_rosters_by_sprint()
+
+
+def absence_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar_analysis(spark, base_dir).absence_counts()
+
+
+def all_sprints_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar_analysis(spark, base_dir).all_sprints_summary()
+
+
+def repo_sprint_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar_analysis(spark, base_dir).repo_sprint_activity()
+
+
+def author_sprint_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar_analysis(spark, base_dir).author_sprint_activity()
+
+
+def deadline_second_commits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar_analysis(spark, base_dir).deadline_second_commits()
+
+
+def approx_active_authors_by_sprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar_analysis(spark, base_dir).approx_active_authors_by_sprint()
