@@ -8,12 +8,18 @@ The sprint defaults to 2025-03-05 00:00:00 .. 2025-03-15 04:59:59 UTC.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sprintlens.params import DEFAULT_SPRINT, Sprint
 from sprintlens.plans.calendar import CalendarAnalysis
 from sprintlens.plans.inputs import load_inputs
+from sprintlens.plans import ingest, quality, runs
 from sprintlens.plans.sprint import SprintAnalysis
+from sprintlens.session import configure, work_dir
+from sprintlens.sources.tables import read_table, table_path
+from sprintlens.streaming import ingest as stream_ingest
 
 
 def analysis(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT) -> SprintAnalysis:
@@ -189,3 +195,99 @@ def deadline_second_commits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_active_authors_by_sprint(spark: SparkSession, base_dir: str) -> DataFrame:
     return calendar_analysis(spark, base_dir).approx_active_authors_by_sprint()
+
+
+# ---- data quality ------------------------------------------------------------
+def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return read_table(spark, base_dir, "commits")
+
+
+def date_parse_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.date_parse_failures(_raw(spark, base_dir))
+
+
+def date_format_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.date_format_profile(_raw(spark, base_dir))
+
+
+def duplicate_commits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_commits(_raw(spark, base_dir))
+
+
+def scope_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = load_inputs(spark, base_dir)
+    return quality.scope_audit(_raw(spark, base_dir), inputs.scope)
+
+
+def author_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.author_name_variants(_raw(spark, base_dir))
+
+
+def local_commit_times(spark: SparkSession, base_dir: str, zone: str = "America/Sao_Paulo") -> DataFrame:
+    return quality.local_commit_times(_raw(spark, base_dir), zone)
+
+
+# ---- ingest and whole runs -----------------------------------------------------
+# These write tables.  Their output goes to a fresh folder under the
+# session's shared checkpoint folder (``spark.checkpoint.dir``).
+def commits_ingest(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
+    configure(spark)
+    out = work_dir(spark, "commits-ingest")
+    paths = ingest.IngestPaths(os.path.join(out, "commits"), os.path.join(out, "quarantine"))
+    return ingest.ingest_path(spark, table_path(base_dir, "commits"), paths, strict)
+
+
+def _stream_paths(spark: SparkSession, name: str) -> stream_ingest.StreamPaths:
+    out = work_dir(spark, name)
+    return stream_ingest.StreamPaths(
+        os.path.join(out, "commits"), os.path.join(out, "quarantine"), os.path.join(out, "_checkpoint")
+    )
+
+
+def commits_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the commit files of ``base_dir`` not loaded before (here: all)."""
+    configure(spark)
+    paths = _stream_paths(spark, "commits-incremental")
+    return stream_ingest.run_incremental_load(spark, base_dir, paths, file_glob="commits.parquet")
+
+
+def commits_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the continuous ingest until everything present is consumed."""
+    configure(spark)
+    paths = _stream_paths(spark, "commits-stream")
+    queries = stream_ingest.start_stream_ingest(spark, base_dir, paths, file_glob="commits.parquet", interval="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    return stream_ingest.read_table(spark, paths.table)
+
+
+def report_export(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT) -> DataFrame:
+    inputs = load_inputs(spark, base_dir)
+    return runs.report_export(inputs.commits, sprint, inputs.scope, work_dir(spark, "report-export"))
+
+
+def sprint_report(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT) -> DataFrame:
+    inputs = load_inputs(spark, base_dir)
+    return runs.sprint_report(inputs.commits, sprint, inputs.scope, work_dir(spark, "sprint-report"))
+
+
+def sprint_report_by_id(spark: SparkSession, base_dir: str, sprint_id: int = 115) -> DataFrame:
+    inputs = load_inputs(spark, base_dir)
+    return runs.sprint_report_by_id(
+        inputs.commits, inputs.sprints, sprint_id, inputs.scope, work_dir(spark, "sprint-report")
+    )
+
+
+def on_time_report(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT) -> DataFrame:
+    inputs = load_inputs(spark, base_dir)
+    return runs.on_time_report(inputs.commits, sprint, inputs.scope, work_dir(spark, "on-time-report"))
+
+
+def late_report(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT) -> DataFrame:
+    inputs = load_inputs(spark, base_dir)
+    return runs.late_report(inputs.commits, sprint, inputs.scope, work_dir(spark, "late-report"))
