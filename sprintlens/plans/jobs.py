@@ -20,6 +20,7 @@ from sprintlens.plans.sprint import SprintAnalysis
 from sprintlens.session import configure, work_dir
 from sprintlens.sources.tables import read_table, table_path
 from sprintlens.streaming import ingest as stream_ingest
+from sprintlens.streaming.reports import LiveSprintReports
 
 
 def analysis(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT) -> SprintAnalysis:
@@ -291,3 +292,35 @@ def on_time_report(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_
 def late_report(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT) -> DataFrame:
     inputs = load_inputs(spark, base_dir)
     return runs.late_report(inputs.commits, sprint, inputs.scope, work_dir(spark, "late-report"))
+
+
+# ---- live reports over a commit stream ---------------------------------------
+def _live(spark: SparkSession, base_dir: str, names: tuple[str, ...], sprint: Sprint = DEFAULT_SPRINT) -> LiveSprintReports:
+    """Stream the commit files of ``base_dir`` through the live report
+    queries until everything present is consumed."""
+    inputs = load_inputs(spark, base_dir)
+    live = LiveSprintReports(
+        spark, base_dir, work_dir(spark, "live-reports"), sprint, inputs.scope, file_glob="commits.parquet"
+    )
+    live.run_available(names)
+    return live
+
+
+def on_time_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _live(spark, base_dir, ("on_time_counts",)).on_time_counts()
+
+
+def absent_authors_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _live(spark, base_dir, ("author_status",)).absent_authors()
+
+
+def late_commits_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _live(spark, base_dir, ("author_status", "after_rows")).late_commits()
+
+
+def latest_commit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _live(spark, base_dir, ("latest_candidates",)).latest_commits()
+
+
+def sprint_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _live(spark, base_dir, ("author_status", "after_rows", "latest_candidates")).sprint_summary()

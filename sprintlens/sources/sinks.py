@@ -39,3 +39,10 @@ def manifest(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.orderBy("report_name")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
