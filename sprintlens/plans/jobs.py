@@ -11,11 +11,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sprintlens.operators.components import bipartite_components
+from sprintlens.operators.sketches import frequent_keys
 from sprintlens.params import DEFAULT_SPRINT, Sprint
 from sprintlens.plans.calendar import CalendarAnalysis
 from sprintlens.plans.inputs import load_inputs
-from sprintlens.plans import ingest, quality, runs
+from sprintlens.plans import ingest, quality, risk, runs
 from sprintlens.plans.sprint import SprintAnalysis
 from sprintlens.session import configure, work_dir
 from sprintlens.sources.tables import read_table, table_path
@@ -324,3 +327,33 @@ def latest_commit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sprint_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return _live(spark, base_dir, ("author_status", "after_rows", "latest_candidates")).sprint_summary()
+
+
+# ---- approximate and graph views ---------------------------------------------
+def approx_repo_author_counts(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct collaborators per scoped repository (HyperLogLog++)."""
+    scoped = analysis(spark, base_dir).scoped()
+    return (
+        scoped.groupBy("repo_name")
+        .agg(F.approx_count_distinct("author", rsd).cast("double").alias("approx_authors"))
+        .orderBy("repo_name")
+    )
+
+
+def approx_top_repos(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT) -> DataFrame:
+    """Repositories holding at least about 1% of the on-time commits, with
+    counts at most 0.1% of those commits below the truth."""
+    on_time = analysis(spark, base_dir, sprint).on_time()
+    hot = frequent_keys(on_time, "repo_name", name="approx_commits")
+    return hot.orderBy(F.col("approx_commits").desc(), "repo_name")
+
+
+def collaboration_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People grouped into circles linked through shared scoped repositories."""
+    scoped = analysis(spark, base_dir).scoped()
+    return bipartite_components(scoped, "author", "repo_name").orderBy("author")
+
+
+def absence_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = load_inputs(spark, base_dir)
+    return risk.absence_risk_scores(inputs.commits, inputs.sprints, inputs.scope)
