@@ -2,10 +2,13 @@
 
 Commit times arrive as text in many shapes.  ``parse_commit_date`` turns the
 text into a UTC instant with built-in expressions only, so the parse runs
-inside whole-stage code generation.  Each accepted form is recognised by an
-anchored regular expression first and only then assembled with
-``try_make_timestamp``; a bare ``try_to_timestamp`` would be too lenient
-(it reads ``'20:00:00'`` as today and ``'2025'`` as the first of January).
+inside whole-stage code generation.  Each form is recognised by a cheap
+character test and one anchored regex, then read strictly: ISO texts by
+Spark's timestamp cast (which rejects impossible dates and clock readings),
+fixed-width digit forms rebuilt as ISO text with an explicit zone, and the
+RFC 2822 and Git forms by a pattern parse.  A bare ``try_to_timestamp`` or
+cast of the raw text would be too lenient (it reads ``'2025'`` as the first
+of January and accepts ``'2025-3-14'``), so the shape test always comes first.
 
 Accepted forms, judged after removing surrounding white space:
 
@@ -32,33 +35,25 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 _WD = "(?:" + "|".join(WEEKDAYS) + ")"
 _MON = "(" + "|".join(MONTHS) + ")"
-_DATE = r"(\d{4}-\d{2}-\d{2})"
 _CLOCK = r"(\d{2}:\d{2}:\d{2})"
-_FRACTION = r"(?:\.\d+)?"
-_OFFSET = r"([+-]\d{2}):?(\d{2})"
-
-# Each accepted form is one or more anchored patterns, each with a rewrite
-# of the match into one of two canonical layouts that one strict parse reads:
-#   numeric: "yyyy-MM-dd HH:mm:ss+hh:mm"
-#   named:   "d MMM yyyy HH:mm:ss +hhmm"   (English month abbreviation)
-NUMERIC_LAYOUT = "yyyy-MM-dd HH:mm:ssxxx"
-NAMED_LAYOUT = "d MMM yyyy HH:mm:ss Z"
-_NUMERIC, _NAMED, _SECONDS = "numeric", "named", "seconds"
-FORMS = (
-    ("iso8601", r"^" + _DATE + r"[T ]" + _CLOCK + _FRACTION + r" ?" + _OFFSET + r"$", "$1 $2$3:$4", _NUMERIC),
-    ("iso8601", r"^" + _DATE + r"[T ]" + _CLOCK + _FRACTION + r" ?Z$", "$1 $2+00:00", _NUMERIC),
-    ("iso8601", r"^" + _DATE + r"[T ]" + _CLOCK + _FRACTION + r"$", "$1 $2+00:00", _NUMERIC),
-    ("iso8601", r"^" + _DATE + r"$", "$1 00:00:00+00:00", _NUMERIC),
-    ("rfc2822", r"^" + _WD + r", (\d{1,2}) " + _MON + r" (\d{4}) " + _CLOCK + r" ([+-]\d{4})$", "$1 $2 $3 $4 $5", _NAMED),
-    ("rfc2822", r"^" + _WD + r", (\d{1,2}) " + _MON + r" (\d{4}) " + _CLOCK + r" GMT$", "$1 $2 $3 $4 +0000", _NAMED),
-    ("git", r"^" + _WD + r" " + _MON + r" (\d{1,2}) " + _CLOCK + r" (\d{4}) ([+-]\d{4})$", "$2 $1 $4 $3 $5", _NAMED),
-    ("unix_seconds", r"^\d{9,10}$", "$0", _SECONDS),
-    ("compact", r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})$", "$1-$2-$3 $4:$5:$6+00:00", _NUMERIC),
-    ("compact", r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3 00:00:00+00:00", _NUMERIC),
-    ("day_first", r"^(\d{2})/(\d{2})/(\d{4}) " + _CLOCK + r"$", "$3-$2-$1 $4+00:00", _NUMERIC),
-    ("day_first", r"^(\d{2})/(\d{2})/(\d{4})$", "$3-$2-$1 00:00:00+00:00", _NUMERIC),
+
+# ISO 8601 texts Spark's timestamp cast reads as they are, once their shape
+# is known to be exactly one of these (the cast alone is too lenient).
+ISO_ZONED_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)? ?(Z|[+-]\d{2}:?\d{2})$"
+ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DIGITS_PATTERN = r"^\d+$"
+DAY_FIRST_PATTERN = r"^\d{2}/\d{2}/\d{4}( \d{2}:\d{2}:\d{2})?$"
+
+# Anything the named pattern does not match falls through to this
+# alternative, whose rewrite is text no parser accepts, so it yields NULL.
+_NO_MATCH = r"|^[\s\S]*$"
+# RFC 2822 (groups 1-5) or Git's default format (groups 6-10) -> d MMM yyyy HH:mm:ss zone
+NAMED_PATTERN = (
+    r"^" + _WD + r", (\d{1,2}) " + _MON + r" (\d{4}) " + _CLOCK + r" ([+-]\d{4}|GMT)$"
+    r"|^" + _WD + r" " + _MON + r" (\d{1,2}) " + _CLOCK + r" (\d{4}) ([+-]\d{4})$"
 )
-_UNIX_PATTERN = r"^\d{9,10}$"
+NAMED_LAYOUT = "d MMM yyyy HH:mm:ss Z"
 
 DATE_FORMS = ("iso8601", "rfc2822", "git", "unix_seconds", "compact", "day_first")
 
@@ -76,32 +71,79 @@ def _col(text: Column | str) -> Column:
     return F.col(text) if isinstance(text, str) else text
 
 
-def _canonical(t: Column, layout: str) -> Column:
-    """The rewrite of ``t`` into ``layout`` by the first form that matches,
-    NULL when no form of that layout matches."""
+def _sub(t: Column, pos: int, length: int) -> Column:
+    return F.substring(t, pos, length)
+
+
+def _named_text(t: Column) -> Column:
+    rewritten = F.regexp_replace(t, NAMED_PATTERN + _NO_MATCH, "$1$7 $2$6 $3$9 $4$8 $5$10")
+    return F.replace(rewritten, F.lit("GMT"), F.lit("+0000"))
+
+
+def _kinds(t: Column) -> list[tuple[str, Column, Column]]:
+    """(form, test, parse) for each accepted form, cheapest tests first.
+
+    Each test starts with a positional character check, so most rows run at
+    most one regex; each parse is strict (Spark's cast or a pattern parse).
+    """
+    iso_like = _sub(t, 5, 1) == "-"
+    digits = t.rlike(DIGITS_PATTERN)
+    n = F.length(t)
+    first = _sub(t, 1, 1)
+    named = (first >= F.lit("A")) & (first <= F.lit("Z"))
+    compact_day = F.concat(_sub(t, 1, 4), F.lit("-"), _sub(t, 5, 2), F.lit("-"), _sub(t, 7, 2))
+    day_first_day = F.concat(_sub(t, 7, 4), F.lit("-"), _sub(t, 4, 2), F.lit("-"), _sub(t, 1, 2))
+    day_first_clock = F.when(n == 19, _sub(t, 12, 8)).otherwise(F.lit("00:00:00"))
+    return [
+        ("iso8601", iso_like & t.rlike(ISO_ZONED_PATTERN), t.try_cast("timestamp")),
+        ("iso8601", iso_like & t.rlike(ISO_LOCAL_PATTERN), F.concat(t, F.lit("Z")).try_cast("timestamp")),
+        ("iso8601", iso_like & t.rlike(ISO_DATE_PATTERN), F.concat(t, F.lit("T00:00:00Z")).try_cast("timestamp")),
+        ("named", named, F.try_to_timestamp(_named_text(t), F.lit(NAMED_LAYOUT))),
+        ("unix_seconds", n.isin(9, 10) & digits, F.timestamp_seconds(t.cast("bigint"))),
+        (
+            "compact",
+            (n == 14) & digits,
+            F.concat(compact_day, F.lit("T"), _sub(t, 9, 2), F.lit(":"), _sub(t, 11, 2), F.lit(":"), _sub(t, 13, 2), F.lit("Z")).try_cast("timestamp"),
+        ),
+        ("compact", (n == 8) & digits, F.concat(compact_day, F.lit("T00:00:00Z")).try_cast("timestamp")),
+        (
+            "day_first",
+            (_sub(t, 3, 1) == "/") & t.rlike(DAY_FIRST_PATTERN),
+            F.concat(day_first_day, F.lit("T"), day_first_clock, F.lit("Z")).try_cast("timestamp"),
+        ),
+    ]
+
+
+def parse_trimmed(t: Column) -> Column:
+    """``commit_date`` from the trimmed text ``t`` (a column reference: it
+    is tested many times).  Fractions of a second are dropped."""
     expr = None
-    for _, pattern, rewrite, form_layout in FORMS:
-        if form_layout != layout:
-            continue
-        value = F.regexp_replace(t, pattern, rewrite)
-        expr = F.when(t.rlike(pattern), value) if expr is None else expr.when(t.rlike(pattern), value)
-    return expr
+    for _, test, parsed in _kinds(t):
+        expr = F.when(test, parsed) if expr is None else expr.when(test, parsed)
+    return F.date_trunc("second", expr)
 
 
 def parse_commit_date(text: Column | str) -> Column:
     """Parse commit-time text into a UTC ``TIMESTAMP`` (NULL when invalid).
 
-    Each form is recognised by its anchored pattern and rewritten into a
-    canonical layout; one strict parse per layout then rejects impossible
-    dates and clock readings (February 30, hour 24, second 60).
+    A self-contained expression, convenient in projections, but it repeats
+    the trim inside every test.  ``operators.normalize.with_commit_time``
+    trims once per row instead.
     """
-    t = strip_space(_col(text))
-    return F.when(t.rlike(_UNIX_PATTERN), F.timestamp_seconds(t.try_cast("bigint"))).otherwise(
-        F.coalesce(
-            F.try_to_timestamp(_canonical(t, _NUMERIC), F.lit(NUMERIC_LAYOUT)),
-            F.try_to_timestamp(_canonical(t, _NAMED), F.lit(NAMED_LAYOUT)),
-        )
-    )
+    return parse_trimmed(strip_space(_col(text)))
+
+
+def form_of(t: Column, parsed: Column, text: Column) -> Column:
+    """The accepted form's name given the trimmed text and the parse result
+    (see ``date_form``)."""
+    form = None
+    for name, test, _ in _kinds(t):
+        if name == "named":
+            name_col = F.when(_sub(t, 4, 1) == ",", F.lit("rfc2822")).otherwise(F.lit("git"))
+        else:
+            name_col = F.lit(name)
+        form = F.when(test, name_col) if form is None else form.when(test, name_col)
+    return F.when(text.isNull(), F.lit("null")).when(parsed.isNull(), F.lit("invalid")).otherwise(form)
 
 
 def date_form(text: Column | str) -> Column:
@@ -109,14 +151,7 @@ def date_form(text: Column | str) -> Column:
     the text is present but nothing parses it, ``'null'`` for NULL."""
     text = _col(text)
     t = strip_space(text)
-    form = None
-    for name, pattern, _, _ in FORMS:
-        form = F.when(t.rlike(pattern), F.lit(name)) if form is None else form.when(t.rlike(pattern), F.lit(name))
-    return (
-        F.when(text.isNull(), F.lit("null"))
-        .when(parse_commit_date(text).isNull(), F.lit("invalid"))
-        .otherwise(form)
-    )
+    return form_of(t, parse_trimmed(t), text)
 
 
 def utc_wall_clock(ts: Column | str) -> Column:

@@ -5,11 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sprintlens.functions.timestamps import parse_commit_date, utc_month
+from sprintlens.functions.timestamps import form_of, parse_commit_date, strip_space, utc_month
 
 NORMALIZED_COLUMNS = ("repo_name", "author", "date", "message", "commit_date", "commit_month")
 
 
+def _bind(df: DataFrame, **exprs) -> DataFrame:
+    """Add columns computed once per row.
+
+    The expressions are evaluated inside a one-row generator.  Catalyst
+    neither copies a generator's output into later expressions nor pushes
+    filters on it below the generator, so the parse runs once per row even
+    when several conditions test its result; filters on the other columns
+    still reach the scan first.
+    """
+    struct = F.struct(*[e.alias(name) for name, e in exprs.items()])
+    return df.select("*", F.inline(F.array(struct)))
+
+
+def _with_parse(raw: DataFrame, form: bool = False) -> DataFrame:
+    text = F.col("date")
+    df = _bind(raw, commit_date=parse_commit_date(text))
+    if form:
+        df = df.withColumn("date_form", form_of(strip_space(text), F.col("commit_date"), text))
+    return df
+
+
 def normalize_commits(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Add ``commit_date`` (UTC instant, NULL when the text is not a valid
     time) and ``commit_month`` (first day of its UTC month).
@@ -17,17 +38,16 @@ def normalize_commits(raw: DataFrame, strict: bool = False) -> DataFrame:
     With ``strict=True`` the first row whose date text is present but does
     not parse fails the job instead of yielding NULL.
     """
-    parsed = parse_commit_date("date")
+    df = _with_parse(raw.select("repo_name", "author", "date", "message"))
     if strict:
-        parsed = F.when(
-            F.col("date").isNotNull() & parsed.isNull(),
-            F.raise_error(F.concat(F.lit("unparseable commit date: "), F.col("date"))).cast("timestamp"),
-        ).otherwise(parsed)
-    return (
-        raw.select("repo_name", "author", "date", "message")
-        .withColumn("commit_date", parsed)
-        .withColumn("commit_month", utc_month("commit_date"))
-    )
+        df = df.withColumn(
+            "commit_date",
+            F.when(
+                F.col("date").isNotNull() & F.col("commit_date").isNull(),
+                F.raise_error(F.concat(F.lit("unparseable commit date: "), F.col("date"))).cast("timestamp"),
+            ).otherwise(F.col("commit_date")),
+        )
+    return df.withColumn("commit_month", utc_month("commit_date"))
 
 
 def with_commit_time(raw: DataFrame) -> DataFrame:
@@ -35,12 +55,16 @@ def with_commit_time(raw: DataFrame) -> DataFrame:
     they read the raw table directly."""
     if "commit_date" in raw.columns:
         return raw
-    return raw.withColumn("commit_date", parse_commit_date("date"))
+    return _with_parse(raw)
+
+
+def with_date_form(raw: DataFrame) -> DataFrame:
+    """Raw commits with ``commit_date`` and the name of the date's form."""
+    return _with_parse(raw, form=True)
 
 
 def parse_failures(raw: DataFrame) -> DataFrame:
     """Rows whose date text is present but is not a valid time (the
     quarantine); NULL dates are not failures."""
-    return raw.where(F.col("date").isNotNull() & parse_commit_date("date").isNull()).select(
-        "repo_name", "author", "date", "message"
-    )
+    rows = _with_parse(raw.select("repo_name", "author", "date", "message"))
+    return rows.where(F.col("date").isNotNull() & F.col("commit_date").isNull()).drop("commit_date")

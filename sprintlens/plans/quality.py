@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sprintlens.functions.names import fold_name
-from sprintlens.functions.timestamps import date_form, local_time_text, parse_commit_date
+from sprintlens.functions.timestamps import local_time_text
 from sprintlens.operators import scope as sc
-from sprintlens.operators.normalize import parse_failures, with_commit_time
+from sprintlens.operators.normalize import parse_failures, with_commit_time, with_date_form
 from sprintlens.params import DEFAULT_SCOPE, Scope
 
 RAW_COLUMNS = ("repo_name", "author", "date", "message")
@@ -26,7 +26,7 @@ def date_parse_failures(raw: DataFrame) -> DataFrame:
 
 def date_format_profile(raw: DataFrame) -> DataFrame:
     """Row counts per recognised date form, plus ``invalid`` and ``null``."""
-    return raw.groupBy(date_form("date").alias("date_form")).agg(F.count(F.lit(1)).alias("num_rows")).orderBy(
+    return with_date_form(raw).groupBy("date_form").agg(F.count(F.lit(1)).alias("num_rows")).orderBy(
         F.col("num_rows").desc(), "date_form"
     )
 
@@ -49,12 +49,12 @@ def scope_audit(raw: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     matches = sc.repo_matches(repo, scope.repo_patterns)
     kept = author.isNotNull() & ~excluded
     scoped = kept & repo.isNotNull() & matches
-    bad_date = date.isNotNull() & parse_commit_date(date).isNull()
+    bad_date = date.isNotNull() & F.col("commit_date").isNull()
 
     def n(cond):
         return F.count(F.when(cond, 1))
 
-    return raw.agg(
+    return with_commit_time(raw).agg(
         F.count(F.lit(1)).alias("total_rows"),
         n(author.isNull()).alias("null_author"),
         n(author.isNotNull() & excluded).alias("excluded_author"),

@@ -19,11 +19,9 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sprintlens.functions.timestamps import parse_commit_date
-from sprintlens.operators.normalize import normalize_commits
+from sprintlens.operators.normalize import normalize_commits, parse_failures
 from sprintlens.sources.tables import COMMITS_SCHEMA
 
 
@@ -58,7 +56,7 @@ def _start(raw: DataFrame, paths: StreamPaths, trigger: dict) -> list[StreamingQ
         .trigger(**trigger)
         .start()
     )
-    bad = raw.where(F.col("date").isNotNull() & parse_commit_date("date").isNull())
+    bad = parse_failures(raw)
     quarantine = (
         bad.writeStream.format("parquet")
         .option("path", paths.quarantine)

@@ -18,6 +18,11 @@ CASES = [
     ("2025-03-14 20:00:00", UTC_2000, "iso8601"),
     ("2025-03-14T20:00:00.900Z", UTC_2000, "iso8601"),
     ("2025-03-14T20:00:00.123456", UTC_2000, "iso8601"),
+    ("2025-03-14T20:00:00.123456789Z", UTC_2000, "iso8601"),
+    ("2025-03-14 20:00:00Z", UTC_2000, "iso8601"),
+    ("2025-3-14 20:00:00", None, "invalid"),
+    ("Fri, 14 Mar 2025 20:00:00 UTC", None, "invalid"),
+    ("2025-03-14 20:00:00 UTC", None, "invalid"),
     ("Fri, 14 Mar 2025 17:00:00 -0300", UTC_2000, "rfc2822"),
     ("Fri, 14 Mar 2025 20:00:00 GMT", UTC_2000, "rfc2822"),
     ("Fri, 4 Apr 2025 20:00:00 GMT", datetime(2025, 4, 4, 20), "rfc2822"),
