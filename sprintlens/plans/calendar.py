@@ -25,6 +25,7 @@ class CalendarAnalysis:
     """All per-sprint reports of one commit table and one sprint calendar."""
 
     def __init__(self, commits: DataFrame, sprints: DataFrame, scope: Scope = DEFAULT_SCOPE):
+        self.rows = commits
         self.commits = with_commit_time(commits)
         self.sprints = sprints
         self.scope = scope
@@ -79,7 +80,7 @@ class CalendarAnalysis:
     def _repo_rosters(self) -> DataFrame:
         """Roster of every scoped repository, any date: computed once per
         repository, then joined to the sprints that need it."""
-        pairs = self.scoped().select("repo_name", "author").distinct()
+        pairs = sc.scoped(self.rows, self.scope).select("repo_name", "author").distinct()
         return pairs.groupBy("repo_name").agg(
             F.count(F.lit(1)).alias("num_collaborators"),
             F.array_join(F.array_sort(F.collect_list("author")), ", ").alias("collaborators"),

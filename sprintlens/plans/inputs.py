@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sprintlens.operators.normalize import with_commit_time
 from sprintlens.operators.scope import load_scope
 from sprintlens.params import Scope
 from sprintlens.session import configure
@@ -21,9 +20,10 @@ class Inputs:
 
 
 def load_inputs(spark: SparkSession, base_dir: str) -> Inputs:
-    """Commits with a parsed ``commit_date``, the scope read from
-    ``repo_patterns`` and ``excluded_authors``, and the sprint calendar."""
+    """Raw commits, the scope read from ``repo_patterns`` and
+    ``excluded_authors``, and the sprint calendar.  The reports parse the
+    commit time themselves, only where they use it."""
     configure(spark)
-    commits = with_commit_time(read_table(spark, base_dir, "commits"))
+    commits = read_table(spark, base_dir, "commits")
     scope = load_scope(read_table(spark, base_dir, "repo_patterns"), read_table(spark, base_dir, "excluded_authors"))
     return Inputs(commits, scope, read_table(spark, base_dir, "sprints"))

@@ -332,7 +332,7 @@ def sprint_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- approximate and graph views ---------------------------------------------
 def approx_repo_author_counts(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct collaborators per scoped repository (HyperLogLog++)."""
-    scoped = analysis(spark, base_dir).scoped()
+    scoped = analysis(spark, base_dir).scoped_any_date()
     return (
         scoped.groupBy("repo_name")
         .agg(F.approx_count_distinct("author", rsd).cast("double").alias("approx_authors"))
@@ -350,7 +350,7 @@ def approx_top_repos(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAUL
 
 def collaboration_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """People grouped into circles linked through shared scoped repositories."""
-    scoped = analysis(spark, base_dir).scoped()
+    scoped = analysis(spark, base_dir).scoped_any_date()
     return bipartite_components(scoped, "author", "repo_name").orderBy("author")
 
 

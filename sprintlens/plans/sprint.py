@@ -33,6 +33,9 @@ class SprintAnalysis:
     """All reports of one sprint over one commit table."""
 
     def __init__(self, commits: DataFrame, sprint: Sprint = DEFAULT_SPRINT, scope: Scope = DEFAULT_SCOPE):
+        # Reports that never look at the time read the rows as given, so
+        # they do not pay for parsing it.
+        self.rows = commits
         self.commits = with_commit_time(commits)
         self.sprint = sprint
         self.scope = scope
@@ -44,6 +47,14 @@ class SprintAnalysis:
     def scoped(self) -> DataFrame:
         return sc.scoped(self.commits, self.scope)
 
+    def kept_any_date(self) -> DataFrame:
+        """Kept rows without the parsed time (for date-free reports)."""
+        return sc.kept(self.rows, self.scope)
+
+    def scoped_any_date(self) -> DataFrame:
+        """Scoped rows without the parsed time (for date-free reports)."""
+        return sc.scoped(self.rows, self.scope)
+
     def on_time(self) -> DataFrame:
         return sc.on_time(self.scoped(), self.sprint)
 
@@ -54,10 +65,10 @@ class SprintAnalysis:
         return sc.after_deadline(self.scoped(), self.sprint)
 
     def kept_commits(self) -> DataFrame:
-        return self.kept().select("repo_name", "author", "date", "message")
+        return self.kept_any_date().select("repo_name", "author", "date", "message")
 
     def scoped_commits(self) -> DataFrame:
-        return self.scoped().select("repo_name", "author", "date", "message")
+        return self.scoped_any_date().select("repo_name", "author", "date", "message")
 
     def on_time_commits(self) -> DataFrame:
         return self.on_time().select(*COMMIT_COLUMNS)
@@ -153,7 +164,7 @@ class SprintAnalysis:
         """Distinct (repository, author) pairs of scoped rows at any date,
         with their row counts; aggregated before any join so a hot
         repository shrinks to one row per author first."""
-        return count_by(self.scoped(), ["repo_name", "author"])
+        return count_by(self.scoped_any_date(), ["repo_name", "author"])
 
     def _late_repo_collaborators(self) -> DataFrame:
         return self._repo_author_pairs().join(self._late_repos(), "repo_name", "left_semi").select(
@@ -239,7 +250,7 @@ class SprintAnalysis:
     def repo_authors(self, repo_name: str) -> DataFrame:
         """Distinct kept authors of one repository (exact name), any date."""
         return (
-            self.kept()
+            self.kept_any_date()
             .where(F.col("repo_name") == F.lit(repo_name))
             .select("author")
             .distinct()
