@@ -12,6 +12,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +24,17 @@ def fold_text(name: str | None) -> str | None:
     return unicodedata.normalize("NFC", name.strip()).lower()
 
 
-@F.pandas_udf(T.StringType())
-def fold_name(names: pd.Series) -> pd.Series:
-    return names.map(fold_text, na_action="ignore")
+def _fold_udf():
+    # Built inside a function so the body travels to the Python workers by
+    # value: they need not be able to import this package.
+    def fold(names: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return names.map(lambda n: ud.normalize("NFC", n.strip()).lower(), na_action="ignore")
+
+    return F.pandas_udf(fold, T.StringType())
+
+
+def fold_name(names: Column | str) -> Column:
+    """The folded form of each name (NULL stays NULL)."""
+    return _fold_udf()(names)
