@@ -47,26 +47,49 @@ def _ts(value) -> Column:
     return F.lit(value).cast("timestamp")
 
 
+def _month(value) -> Column:
+    return F.lit(value.date().replace(day=1))
+
+
+def _months(rows: DataFrame, first=None, last=None) -> Column:
+    """Month-partition bounds implied by a time window, when the rows come
+    from the normalised table (partitioned by ``commit_month``): they let
+    the scan skip whole months.  The exact time test still follows."""
+    if "commit_month" not in rows.columns:
+        return F.lit(True)
+    month = F.col("commit_month")
+    cond = F.lit(True)
+    if first is not None:
+        cond = cond & (month >= _month(first))
+    if last is not None:
+        cond = cond & (month <= _month(last))
+    return cond
+
+
 def on_time(rows: DataFrame, sprint: Sprint) -> DataFrame:
     """``S <= t <= E``: both bounds included."""
     t = F.col("commit_date")
-    return rows.where((t >= _ts(sprint.start)) & (t <= _ts(sprint.deadline)))
+    return rows.where(
+        _months(rows, sprint.start, sprint.deadline) & (t >= _ts(sprint.start)) & (t <= _ts(sprint.deadline))
+    )
 
 
 def active(rows: DataFrame, sprint: Sprint) -> DataFrame:
     """``S <= t < E``: a commit exactly at the deadline does not count."""
     t = F.col("commit_date")
-    return rows.where((t >= _ts(sprint.start)) & (t < _ts(sprint.deadline)))
+    return rows.where(
+        _months(rows, sprint.start, sprint.deadline) & (t >= _ts(sprint.start)) & (t < _ts(sprint.deadline))
+    )
 
 
 def after_deadline(rows: DataFrame, sprint: Sprint) -> DataFrame:
     """``t >= E``, with no upper bound."""
-    return rows.where(F.col("commit_date") >= _ts(sprint.deadline))
+    return rows.where(_months(rows, sprint.deadline) & (F.col("commit_date") >= _ts(sprint.deadline)))
 
 
 def since_start(rows: DataFrame, sprint: Sprint) -> DataFrame:
     """``t >= S``: every row that can be active or after."""
-    return rows.where(F.col("commit_date") >= _ts(sprint.start))
+    return rows.where(_months(rows, sprint.start) & (F.col("commit_date") >= _ts(sprint.start)))
 
 
 def load_scope(patterns: DataFrame, excluded: DataFrame) -> Scope:

@@ -1,6 +1,7 @@
 """Plan shapes the reports rely on at scale."""
 
 import os
+import re
 
 import pytest
 
@@ -63,3 +64,21 @@ def test_sprint_windows_join_on_the_day(tables):
     p = plan(c.on_time_by_sprint())
     assert "BroadcastHashJoin [day" in p or "SortMergeJoin [day" in p
     assert "BroadcastNestedLoopJoin" not in p
+
+
+def test_reports_on_the_normalised_table_prune_months(spark, data_root, tmp_path):
+    from sprintlens.plans import ingest
+
+    paths = ingest.IngestPaths(str(tmp_path / "t"), str(tmp_path / "q"))
+    table = ingest.ingest_path(spark, os.path.join(data_root, "sf0.001", "commits.parquet"), paths)
+    tables = load_inputs(spark, os.path.join(data_root, "sf0.001"))
+    on_table = SprintAnalysis(table, scope=tables.scope)
+    p = plan(on_table.on_time_commits())
+    assert re.search(r"PartitionFilters: \[isnotnull\(commit_month#\d+\), \(commit_month#\d+ >= 2025-03-01\)", p)
+    assert "Generate" not in p
+    assert re.search(r"PushedFilters: \[IsNotNull\(commit_date\), IsNotNull\(author\), Not\(In\(author", p)
+    on_raw = SprintAnalysis(tables.commits, scope=tables.scope)
+    for name in ("latest_commit_per_repo", "late_commits", "repo_rosters", "sprint_summary"):
+        a = sorted(map(tuple, getattr(on_table, name)().collect()))
+        b = sorted(map(tuple, getattr(on_raw, name)().collect()))
+        assert a == b, name
