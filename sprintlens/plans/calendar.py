@@ -229,6 +229,35 @@ class CalendarAnalysis:
             (~active & (after > 0)).alias("is_absent"),
         ).orderBy("sprint_id", "author")
 
+    def deadline_rush_by_sprint(self, hours: int = 24) -> DataFrame:
+        """Per valid sprint and repository with on-time commits: how many of
+        them came in the last ``hours`` hours before the deadline (the
+        deadline included) and their share of the sprint's on-time commits."""
+        t, deadline = F.col("commit_date"), F.col("deadline_ts")
+        last = t > deadline - F.make_dt_interval(F.lit(0), F.lit(hours), F.lit(0), F.lit(0))
+        counts = self.on_time_by_sprint().groupBy("sprint_id", "repo_name").agg(
+            F.count(F.lit(1)).alias("num_on_time"),
+            F.count(F.when(last, 1)).alias("num_last_hours"),
+        )
+        return counts.select(
+            "sprint_id",
+            "repo_name",
+            "num_on_time",
+            "num_last_hours",
+            (F.col("num_last_hours") / F.col("num_on_time")).alias("last_hours_share"),
+        ).orderBy("sprint_id", "repo_name")
+
+    def deadline_countdown_by_sprint(self) -> DataFrame:
+        """Per valid sprint, on-time commits by whole hours left before the
+        deadline (0 for the last hour), to see how work bunches up."""
+        left = F.floor((F.unix_seconds(F.col("deadline_ts")) - F.unix_seconds(F.col("commit_date"))) / 3600)
+        return (
+            self.on_time_by_sprint()
+            .groupBy("sprint_id", left.cast("bigint").alias("hours_left"))
+            .agg(F.count(F.lit(1)).alias("num_commits"))
+            .orderBy("sprint_id", "hours_left")
+        )
+
     def deadline_second_commits(self) -> DataFrame:
         """Scoped rows made exactly at a sprint's deadline second: equi-join
         on the instant."""

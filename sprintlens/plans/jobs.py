@@ -197,6 +197,14 @@ def deadline_second_commits(spark: SparkSession, base_dir: str) -> DataFrame:
     return calendar_analysis(spark, base_dir).deadline_second_commits()
 
 
+def deadline_rush_by_sprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar_analysis(spark, base_dir).deadline_rush_by_sprint()
+
+
+def deadline_countdown_by_sprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar_analysis(spark, base_dir).deadline_countdown_by_sprint()
+
+
 def approx_active_authors_by_sprint(spark: SparkSession, base_dir: str) -> DataFrame:
     return calendar_analysis(spark, base_dir).approx_active_authors_by_sprint()
 

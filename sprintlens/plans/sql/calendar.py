@@ -121,3 +121,16 @@ SELECT CAST(115 AS BIGINT) AS sprint_id,
        (SELECT count(*) FROM latest_s WHERE sprint_id = 115) AS num_latest_commits,
        (SELECT count(*) FROM absent_s WHERE sprint_id = 115) AS num_absent_authors,
        (SELECT count(*) FROM late_repos_s WHERE sprint_id = 115) AS num_late_repos"""
+
+DEADLINE_RUSH_BY_SPRINT = CALENDAR + """
+SELECT sprint_id, repo_name, count(*) AS num_on_time,
+       count(*) FILTER (WHERE commit_date > deadline_ts - INTERVAL 24 HOUR) AS num_last_hours,
+       count(*) FILTER (WHERE commit_date > deadline_ts - INTERVAL 24 HOUR) / count(*) AS last_hours_share
+FROM on_time_s o JOIN valid v USING (sprint_id)
+GROUP BY sprint_id, repo_name ORDER BY sprint_id, repo_name"""
+
+DEADLINE_COUNTDOWN_BY_SPRINT = CALENDAR + """
+SELECT sprint_id, CAST(floor((epoch(deadline_ts) - epoch(commit_date)) / 3600) AS BIGINT) AS hours_left,
+       count(*) AS num_commits
+FROM on_time_s o JOIN valid v USING (sprint_id)
+GROUP BY ALL ORDER BY sprint_id, hours_left"""

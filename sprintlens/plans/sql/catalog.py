@@ -62,4 +62,6 @@ REFERENCE_SQL = {
     "author_sprint_activity": calendar.AUTHOR_SPRINT_ACTIVITY,
     "deadline_second_commits": calendar.DEADLINE_SECOND_COMMITS,
     "sprint_report_by_id": calendar.SPRINT_REPORT_BY_ID,
+    "deadline_rush_by_sprint": calendar.DEADLINE_RUSH_BY_SPRINT,
+    "deadline_countdown_by_sprint": calendar.DEADLINE_COUNTDOWN_BY_SPRINT,
 }
