@@ -17,8 +17,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sprintlens.operators.normalize import normalize_commits, parse_failures
+from sprintlens.operators.normalize import normalize_commits
 from sprintlens.sources.tables import read_commits
 
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -40,12 +41,17 @@ def write_normalized(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def ingest_commits(raw: DataFrame, paths: IngestPaths, strict: bool = False) -> None:
-    """Normalise ``raw`` into ``paths.table``; quarantine unparseable rows."""
-    if not strict:
-        # The quarantine is written first so a strict run that fails leaves
-        # no quarantine behind it either.
-        parse_failures(raw).write.mode("overwrite").parquet(paths.quarantine)
+    """Normalise ``raw`` into ``paths.table``; quarantine unparseable rows.
+
+    The quarantine is read back from the written table (rows with a date
+    text but no ``commit_date``, a filter the Parquet reader applies), so
+    the raw text is parsed only once.  A strict run fails before writing
+    either.
+    """
     write_normalized(normalize_commits(raw, strict=strict), paths.table)
+    table = raw.sparkSession.read.parquet(paths.table)
+    failures = table.where(F.col("date").isNotNull() & F.col("commit_date").isNull())
+    failures.select("repo_name", "author", "date", "message").write.mode("overwrite").parquet(paths.quarantine)
 
 
 def read_normalized(spark: SparkSession, path: str) -> DataFrame:
