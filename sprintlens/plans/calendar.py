@@ -15,6 +15,7 @@ from sprintlens.operators import calendar as cal
 from sprintlens.operators import scope as sc
 from sprintlens.operators.latest import rows_at_group_max
 from sprintlens.operators.normalize import with_commit_time
+from sprintlens.operators.ordering import sort_output
 from sprintlens.operators.ranking import count_by, top_k_per_group
 from sprintlens.params import DEFAULT_SCOPE, Scope
 
@@ -113,9 +114,7 @@ class CalendarAnalysis:
         return self._absent().select("sprint_id", "author").orderBy("sprint_id", "author")
 
     def late_commits_by_sprint(self) -> DataFrame:
-        return self._late().orderBy(
-            "sprint_id", F.col("commit_date").desc(), "author", "repo_name", "message"
-        )
+        return sort_output(self._late(), "sprint_id", F.col("commit_date").desc(), "author", "repo_name", "message")
 
     def late_repos_by_sprint(self) -> DataFrame:
         rosters = self._repo_rosters().select("repo_name", "num_collaborators")
@@ -262,12 +261,8 @@ class CalendarAnalysis:
         """Scoped rows made exactly at a sprint's deadline second: equi-join
         on the instant."""
         deadlines = self.valid().select("sprint_id", F.col("deadline_ts").alias("commit_date"))
-        return (
-            self._timed()
-            .join(deadlines, "commit_date")
-            .select("sprint_id", *COMMIT_COLUMNS)
-            .orderBy("sprint_id", "repo_name", "author", "message")
-        )
+        rows = self._timed().join(deadlines, "commit_date").select("sprint_id", *COMMIT_COLUMNS)
+        return sort_output(rows, "sprint_id", "repo_name", "author", "message")
 
     def approx_active_authors_by_sprint(self, rsd: float = 0.005) -> DataFrame:
         """Estimated distinct active authors per valid sprint (HyperLogLog++

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sprintlens.operators import scope as sc
 from sprintlens.operators.latest import rows_at_group_max
 from sprintlens.operators.normalize import with_commit_time
+from sprintlens.operators.ordering import sort_output
 from sprintlens.operators.ranking import count_by, ranked, top_k
 from sprintlens.params import DEFAULT_SCOPE, DEFAULT_SPRINT, Scope, Sprint
 
@@ -152,7 +153,7 @@ class SprintAnalysis:
         return self.after().join(self._absent(), "author", "left_semi").select(*LATE_COLUMNS)
 
     def late_commits(self) -> DataFrame:
-        return self._late().orderBy(F.col("commit_date").desc(), "author", "repo_name", "message")
+        return sort_output(self._late(), F.col("commit_date").desc(), "author", "repo_name", "message")
 
     def _late_repos(self) -> DataFrame:
         return self._late().select("repo_name").distinct()
@@ -201,10 +202,9 @@ class SprintAnalysis:
     # ---- details on late people -----------------------------------------
     def late_commit_delays(self) -> DataFrame:
         delay = F.unix_seconds(F.col("commit_date")) - F.unix_seconds(F.lit(self.sprint.deadline))
-        return (
-            self._late()
-            .withColumn("delay_seconds", delay.cast("bigint"))
-            .orderBy(F.col("commit_date").desc(), "author", "repo_name", "message")
+        return sort_output(
+            self._late().withColumn("delay_seconds", delay.cast("bigint")),
+            F.col("commit_date").desc(), "author", "repo_name", "message",
         )
 
     def absent_author_late_profile(self) -> DataFrame:

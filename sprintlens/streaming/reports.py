@@ -39,6 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sprintlens.operators import scope as sc
 from sprintlens.operators.latest import rows_at_group_max
 from sprintlens.operators.normalize import with_commit_time
+from sprintlens.operators.ordering import sort_output
 from sprintlens.params import DEFAULT_SCOPE, DEFAULT_SPRINT, Scope, Sprint
 from sprintlens.sources.sinks import path_exists
 from sprintlens.streaming.ingest import read_commit_stream
@@ -159,7 +160,7 @@ class LiveSprintReports:
         return after.join(self._absent(), "author", "left_semi").select("author", "repo_name", "commit_date", "message")
 
     def late_commits(self) -> DataFrame:
-        return self._late().orderBy(F.col("commit_date").desc(), "author", "repo_name", "message")
+        return sort_output(self._late(), F.col("commit_date").desc(), "author", "repo_name", "message")
 
     def _latest(self) -> DataFrame:
         candidates = self._log("latest_candidates", "repo_name string, author string, commit_date timestamp, message string")
