@@ -119,21 +119,29 @@ class SprintAnalysis:
         return top_k(self._author_counts(), "author", k)
 
     # ---- absence ---------------------------------------------------------
-    def author_status(self) -> DataFrame:
-        """Per author with a scoped row at or after the start: whether some
-        row is active and how many rows are after the deadline.  One scan
-        and one partially aggregated shuffle."""
+    def author_repo_status(self) -> DataFrame:
+        """Per author and repository with a scoped row at or after the start:
+        whether some row is active and how many rows are at or after the
+        deadline.  One scan and one partially aggregated shuffle; absence and
+        the late repositories both derive from it."""
         t = F.col("commit_date")
         start, deadline = F.lit(self.sprint.start), F.lit(self.sprint.deadline)
         return (
             sc.since_start(self.scoped(), self.sprint)
-            .groupBy("author")
+            .groupBy("author", "repo_name")
             .agg(
                 F.bool_or((t >= start) & (t < deadline)).alias("active"),
                 F.count(F.when(t >= deadline, F.lit(1))).alias("after_commits"),
             )
         )
 
+    def author_status(self) -> DataFrame:
+        """Per author: whether some scoped row is active, and how many are
+        at or after the deadline."""
+        return self.author_repo_status().groupBy("author").agg(
+            F.bool_or("active").alias("active"), F.sum("after_commits").alias("after_commits")
+        )
+
     def _absent(self) -> DataFrame:
         status = self.author_status()
         return status.where(~F.col("active") & (F.col("after_commits") > 0)).select("author")
@@ -156,7 +164,11 @@ class SprintAnalysis:
         return sort_output(self._late(), F.col("commit_date").desc(), "author", "repo_name", "message")
 
     def _late_repos(self) -> DataFrame:
-        return self._late().select("repo_name").distinct()
+        """Repositories with an after row of an absent author, from the
+        per-author-and-repository status (no second pass over the rows)."""
+        status = self.author_repo_status()
+        late_pairs = status.where(F.col("after_commits") > 0).join(self._absent(), "author", "left_semi")
+        return late_pairs.select("repo_name").distinct()
 
     def late_repos(self) -> DataFrame:
         return self._late_repos().orderBy("repo_name")
