@@ -53,10 +53,16 @@ class CalendarAnalysis:
         rows = cal.rows_in_windows(self._timed().select("author", "commit_date"), self.valid(), include_deadline=False)
         return rows.select("sprint_id", "author").distinct()
 
+    def _pair_last(self) -> DataFrame:
+        """(author, repo_name, last_commit): the latest scoped commit of each
+        author in each repository.  Absence and the late repositories of a
+        sprint only depend on these maxima, so both reuse this one shuffle."""
+        return self._timed().groupBy("author", "repo_name").agg(F.max("commit_date").alias("last_commit"))
+
     def _absent(self) -> DataFrame:
         """(sprint_id, author, deadline_ts): people with a scoped commit at or
         after the sprint's deadline and none inside ``[S, E)``."""
-        last = self._timed().groupBy("author").agg(F.max("commit_date").alias("last_commit"))
+        last = self._pair_last().groupBy("author").agg(F.max("last_commit").alias("last_commit"))
 
         def build(valid: DataFrame) -> DataFrame:
             return last.join(valid, F.col("last_commit") >= F.col("deadline_ts")).select(
@@ -78,6 +84,18 @@ class CalendarAnalysis:
     def _late_repos(self) -> DataFrame:
         return count_by(self._late(), ["sprint_id", "repo_name"], "num_late_commits")
 
+    def _late_repo_set(self) -> DataFrame:
+        """(sprint_id, repo_name) of repositories with a late commit of an
+        absent person: an absent author whose last commit there is at or
+        after the deadline.  Works on the maxima, not on the commit rows."""
+        return (
+            self._pair_last()
+            .join(self._absent(), "author")
+            .where(F.col("last_commit") >= F.col("deadline_ts"))
+            .select("sprint_id", "repo_name")
+            .distinct()
+        )
+
     def _repo_rosters(self) -> DataFrame:
         """Roster of every scoped repository, any date: computed once per
         repository, then joined to the sprints that need it."""
@@ -150,7 +168,7 @@ class CalendarAnalysis:
         tagged = (
             latest.select("sprint_id", F.lit(0).alias("kind"))
             .unionByName(self._absent().select("sprint_id", F.lit(1).alias("kind")))
-            .unionByName(self._late_repos().select("sprint_id", F.lit(2).alias("kind")))
+            .unionByName(self._late_repo_set().select("sprint_id", F.lit(2).alias("kind")))
         )
         kind = F.col("kind")
         counts = tagged.groupBy("sprint_id").agg(
