@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,18 @@ def write_report(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_reports(reports: Mapping[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each report to ``out_dir/<name>``; returns the folders."""
-    paths = {}
-    for name, df in reports.items():
-        paths[name] = os.path.join(out_dir, name)
-        write_report(df, paths[name])
+def write_reports(reports: Mapping[str, DataFrame], out_dir: str, parallel: int = 4) -> dict[str, str]:
+    """Write each report to ``out_dir/<name>``; returns the folders.
+
+    The reports are independent, so up to ``parallel`` of them are written
+    as concurrent Spark jobs; small reports then share the cluster instead
+    of waiting for each other.  Any failure is raised after all finished.
+    """
+    paths = {name: os.path.join(out_dir, name) for name in reports}
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(write_report, df, paths[name]) for name, df in reports.items()]
+    for future in futures:
+        future.result()
     return paths
 
 
