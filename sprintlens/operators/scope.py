@@ -96,14 +96,17 @@ def load_scope(patterns: DataFrame, excluded: DataFrame) -> Scope:
     """Read the scope from its two parameter tables.
 
     Both are small configuration tables; they are inlined as literals so
-    Catalyst can fold them into the scan filters.  The row count is checked
-    before anything is brought to the driver.
+    Catalyst can fold them into the scan filters.  They are read in one job,
+    and the row count is bounded before anything reaches the driver.
     """
-
-    def values(df: DataFrame, column: str) -> tuple[str, ...]:
-        rows = df.select(column).where(F.col(column).isNotNull()).distinct().limit(MAX_SCOPE_ENTRIES + 1).collect()
-        if len(rows) > MAX_SCOPE_ENTRIES:
-            raise ValueError(f"scope table column {column!r} has more than {MAX_SCOPE_ENTRIES} entries")
-        return tuple(sorted(r[0] for r in rows))
-
-    return Scope(values(patterns, "pattern"), values(excluded, "author"))
+    tagged = patterns.select(F.lit("pattern").alias("kind"), F.col("pattern").alias("value")).unionByName(
+        excluded.select(F.lit("author").alias("kind"), F.col("author").alias("value"))
+    )
+    rows = tagged.where(F.col("value").isNotNull()).distinct().limit(2 * MAX_SCOPE_ENTRIES + 1).collect()
+    values = {"pattern": [], "author": []}
+    for kind, value in rows:
+        values[kind].append(value)
+    for kind, found in values.items():
+        if len(found) > MAX_SCOPE_ENTRIES:
+            raise ValueError(f"scope table of {kind}s has more than {MAX_SCOPE_ENTRIES} entries")
+    return Scope(tuple(sorted(values["pattern"])), tuple(sorted(values["author"])))
