@@ -24,4 +24,4 @@ def rows_at_group_max_by_join(df: DataFrame, keys: Sequence[str], order_col: str
     """Same result as ``rows_at_group_max``, written as an aggregate joined
     back on the group keys and the maximum (two scans, one hash aggregate)."""
     maxima = df.groupBy(*keys).agg(F.max(order_col).alias(order_col))
-    return df.join(maxima, [*keys, order_col], "left_semi")
+    return df.join(maxima, [*keys, order_col], "left_semi").select(*df.columns)

@@ -107,6 +107,18 @@ def sprint_summary(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_
     return analysis(spark, base_dir, sprint).sprint_summary()
 
 
+def groupwise_max_join(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT) -> DataFrame:
+    return analysis(spark, base_dir, sprint).latest_commit_per_repo_by_join()
+
+
+def anti_join_authors(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT) -> DataFrame:
+    return analysis(spark, base_dir, sprint).absent_authors_by_anti_join()
+
+
+def semi_join_authors(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT) -> DataFrame:
+    return analysis(spark, base_dir, sprint).late_commits_by_semi_join()
+
+
 def late_commit_delays(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT) -> DataFrame:
     return analysis(spark, base_dir, sprint).late_commit_delays()
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sprintlens.operators import scope as sc
-from sprintlens.operators.latest import rows_at_group_max
+from sprintlens.operators.latest import rows_at_group_max, rows_at_group_max_by_join
 from sprintlens.operators.normalize import with_commit_time
 from sprintlens.operators.ordering import sort_output
 from sprintlens.operators.ranking import count_by, ranked, top_k
@@ -211,6 +211,26 @@ class SprintAnalysis:
             F.count(F.when(F.col("kind") == 2, 1)).alias("num_late_repos"),
         )
 
+    # ---- the same answers through the other join forms -------------------
+    def latest_commit_per_repo_by_join(self) -> DataFrame:
+        """``latest_commit_per_repo`` as an aggregate of maxima joined back on
+        (repository, instant); two scans, equal result."""
+        rows = rows_at_group_max_by_join(self.on_time().select(*COMMIT_COLUMNS), ["repo_name"], "commit_date")
+        return rows.orderBy("repo_name", "commit_date", "author", "message")
+
+    def absent_authors_by_anti_join(self) -> DataFrame:
+        """``absent_authors`` as the authors of after rows minus the authors
+        of active rows (a left anti join on the distinct authors)."""
+        after = self.after().select("author").distinct()
+        return after.join(self._active_authors(), "author", "left_anti").orderBy("author")
+
+    def late_commits_by_semi_join(self) -> DataFrame:
+        """``late_commits`` as after rows whose author is in the anti-joined
+        absent set (a left semi join)."""
+        absent = self.after().select("author").distinct().join(self._active_authors(), "author", "left_anti")
+        rows = self.after().join(absent, "author", "left_semi").select(*LATE_COLUMNS)
+        return sort_output(rows, F.col("commit_date").desc(), "author", "repo_name", "message")
+
     # ---- details on late people -----------------------------------------
     def late_commit_delays(self) -> DataFrame:
         delay = F.unix_seconds(F.col("commit_date")) - F.unix_seconds(F.lit(self.sprint.deadline))

@@ -10,6 +10,9 @@ REFERENCE_SQL = {
     "after_deadline_commits": sprint.AFTER_DEADLINE_COMMITS,
     "latest_commit_per_repo": sprint.LATEST_COMMIT_PER_REPO,
     "latest_commit_per_repo_author": sprint.LATEST_COMMIT_PER_REPO_AUTHOR,
+    "groupwise_max_join": sprint.LATEST_COMMIT_PER_REPO,
+    "anti_join_authors": sprint.ABSENT_AUTHORS,
+    "semi_join_authors": sprint.LATE_COMMITS,
     "repo_latest_on_time": sprint.REPO_LATEST_ON_TIME,
     "repo_commit_counts": sprint.REPO_COMMIT_COUNTS,
     "author_commit_counts": sprint.AUTHOR_COMMIT_COUNTS,

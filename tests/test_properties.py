@@ -62,5 +62,10 @@ def test_reports_match_the_rules(spark, rows):
     assert [r.repo_name for r in a.late_repos().collect()] == late_repos
     got_rosters = [(r.repo_name, r.collaborators) for r in a.repo_rosters().collect()]
     assert got_rosters == [(repo, ", ".join(names)) for repo, names in rosters]
+    # The other join forms give the same answers.
+    assert sorted(map(tuple, a.latest_commit_per_repo_by_join().collect()), key=repr) == sorted(got_latest, key=repr)
+    assert [r.author for r in a.absent_authors_by_anti_join().collect()] == absent
+    assert sorted(map(tuple, a.late_commits_by_semi_join().collect()), key=repr) == sorted(
+        ((r.author, r.repo_name, r.commit_date, r.message) for r in a.late_commits().collect()), key=repr)
     summary = tuple(a.sprint_summary().collect()[0])
     assert summary == (len(latest), len(absent), len(late_repos))
