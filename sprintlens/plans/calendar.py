@@ -282,12 +282,24 @@ class CalendarAnalysis:
         rows = self._timed().join(deadlines, "commit_date").select("sprint_id", *COMMIT_COLUMNS)
         return sort_output(rows, "sprint_id", "repo_name", "author", "message")
 
-    def approx_active_authors_by_sprint(self, rsd: float = 0.005) -> DataFrame:
-        """Estimated distinct active authors per valid sprint (HyperLogLog++
-        with relative standard deviation ``rsd``); 0 for a sprint without
-        active rows."""
+    def approx_active_authors_by_sprint(self, rsd: float | None = None) -> DataFrame:
+        """Distinct active authors per valid sprint; 0 for a sprint without
+        active rows.
+
+        With ``rsd=None`` the count is exact: the active rows are reduced to
+        distinct (sprint, author) pairs by partial aggregation, which ships
+        fewer bytes than per-task HyperLogLog++ sketches at the precision a
+        3% bound needs (about 52 KB per sprint per task at ``rsd=0.005``) and
+        is never off.  Give ``rsd`` to use HyperLogLog++ instead, for
+        calendars whose sprints hold far more distinct people than tasks.
+        """
         rows = cal.rows_in_windows(self._timed().select("author", "commit_date"), self.valid(), include_deadline=False)
-        est = rows.groupBy("sprint_id").agg(F.approx_count_distinct("author", rsd).alias("approx_active"))
+        if rsd is None:
+            est = rows.select("sprint_id", "author").distinct().groupBy("sprint_id").agg(
+                F.count(F.lit(1)).alias("approx_active")
+            )
+        else:
+            est = rows.groupBy("sprint_id").agg(F.approx_count_distinct("author", rsd).alias("approx_active"))
         return (
             self.valid()
             .select("sprint_id")

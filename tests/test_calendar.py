@@ -74,3 +74,12 @@ def test_invalid_zone_and_cutoff(spark):
     assert rows[2].deadline_ts is None and rows[2].is_valid is False
     assert rows[3].is_valid is True
     assert [tuple(r) for r in cal.all_sprints_summary().collect()] == [(3, 5, 3, 2)]
+
+
+def test_active_author_estimates_stay_within_three_percent(tables):
+    cal = CalendarAnalysis(tables.commits, tables.sprints, tables.scope)
+    exact = {r.sprint_id: r["count"] for r in cal._active_pairs().groupBy("sprint_id").count().collect()}
+    for rsd in (None, 0.005):
+        for r in cal.approx_active_authors_by_sprint(rsd).collect():
+            truth = exact.get(r.sprint_id, 0)
+            assert abs(r.approx_active - truth) <= 0.03 * truth
