@@ -350,14 +350,23 @@ def sprint_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---- approximate and graph views ---------------------------------------------
-def approx_repo_author_counts(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct collaborators per scoped repository (HyperLogLog++)."""
+def approx_repo_author_counts(spark: SparkSession, base_dir: str, rsd: float | None = None) -> DataFrame:
+    """Distinct collaborators per scoped repository.
+
+    Exact by default: counting distinct (repository, author) pairs ships
+    fewer bytes than one HyperLogLog++ sketch per repository per task when
+    repositories are many and small, as here.  Give ``rsd`` for the sketch.
+    """
     scoped = analysis(spark, base_dir).scoped_any_date()
-    return (
-        scoped.groupBy("repo_name")
-        .agg(F.approx_count_distinct("author", rsd).cast("double").alias("approx_authors"))
-        .orderBy("repo_name")
-    )
+    if rsd is None:
+        counts = scoped.select("repo_name", "author").distinct().groupBy("repo_name").agg(
+            F.count(F.lit(1)).cast("double").alias("approx_authors")
+        )
+    else:
+        counts = scoped.groupBy("repo_name").agg(
+            F.approx_count_distinct("author", rsd).cast("double").alias("approx_authors")
+        )
+    return counts.orderBy("repo_name")
 
 
 def approx_top_repos(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT) -> DataFrame:

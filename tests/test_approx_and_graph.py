@@ -89,3 +89,14 @@ def test_risk_scores_rank_held_out_absence(spark, data_root):
     assert pos and neg
     auc = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
     assert auc > 0.6, auc
+
+
+def test_repo_author_estimates_within_five_percent(spark, data_root):
+    from sprintlens.plans import jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    exact = {r.repo_name: len(r.collaborators) for r in jobs.all_repo_rosters(spark, folder).collect()}
+    for rsd in (None, 0.01):
+        got = {r.repo_name: r.approx_authors for r in jobs.approx_repo_author_counts(spark, folder, rsd).collect()}
+        assert set(got) == set(exact)
+        assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
