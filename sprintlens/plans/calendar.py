@@ -73,9 +73,14 @@ class CalendarAnalysis:
         return candidates.join(self._active_pairs(), ["sprint_id", "author"], "left_anti")
 
     def _late(self) -> DataFrame:
+        """Late rows per sprint.  Rows are first cut to the people absent in
+        some sprint (a semi join on distinct authors, small enough to
+        broadcast in practice), and only those meet the per-sprint pairs."""
         absent = self._absent()
+        people = absent.select("author").distinct()
         return (
             self._timed()
+            .join(people, "author", "left_semi")
             .join(absent, "author")
             .where(F.col("commit_date") >= F.col("deadline_ts"))
             .select("sprint_id", "author", "repo_name", "commit_date", "message")
