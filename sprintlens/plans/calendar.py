@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sprintlens.operators import calendar as cal
+from sprintlens.operators.broadcast import checked_broadcast
 from sprintlens.operators import scope as sc
 from sprintlens.operators.latest import rows_at_group_max
 from sprintlens.operators.normalize import with_commit_time
@@ -76,8 +77,8 @@ class CalendarAnalysis:
         """Late rows per sprint.  Rows are first cut to the people absent in
         some sprint (a semi join on distinct authors, small enough to
         broadcast in practice), and only those meet the per-sprint pairs."""
-        absent = self._absent()
-        people = absent.select("author").distinct()
+        absent = checked_broadcast(self._absent())
+        people = checked_broadcast(absent.select("author").distinct())
         return (
             self._timed()
             .join(people, "author", "left_semi")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sprintlens.operators import scope as sc
+from sprintlens.operators.broadcast import checked_broadcast
 from sprintlens.operators.latest import rows_at_group_max, rows_at_group_max_by_join
 from sprintlens.operators.normalize import with_commit_time
 from sprintlens.operators.ordering import sort_output
@@ -158,7 +159,10 @@ class SprintAnalysis:
         return self._absent().orderBy("author")
 
     def _late(self) -> DataFrame:
-        return self.after().join(self._absent(), "author", "left_semi").select(*LATE_COLUMNS)
+        """After rows of absent people; the absent set is small in practice
+        and is broadcast once its size is checked, so the after rows are
+        never shuffled."""
+        return self.after().join(checked_broadcast(self._absent()), "author", "left_semi").select(*LATE_COLUMNS)
 
     def late_commits(self) -> DataFrame:
         return sort_output(self._late(), F.col("commit_date").desc(), "author", "repo_name", "message")
