@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sprintlens.llm import exact, mixing, packing, simhash
+from sprintlens.llm import exact, language, mixing, packing, pseudonyms, quality, secrets, simhash
 from sprintlens.llm.tables import read_table
 
 
@@ -22,3 +22,20 @@ def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.scored_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return language.predicted_languages(read_table(spark, base_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    return secrets.secret_spans(read_table(spark, base_dir, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, base_dir: str, key: str = "change me") -> DataFrame:
+    """Pass a secret ``key`` of your own: whoever knows it can undo the result."""
+    return pseudonyms.pseudonymise(read_table(spark, base_dir, "documents"), key)
