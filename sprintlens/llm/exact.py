@@ -184,6 +184,23 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
+def without_duplicates(documents: DataFrame) -> DataFrame:
+    """The rows that ``exact_duplicates`` keeps, with all their columns.
+
+    Rows are matched by id and text together, which spreads the copies of one
+    text over many tasks.
+    """
+    key = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.col("sha"))
+    kept = exact_duplicates(documents).where("kept").select(F.col("doc_id"), F.col("text_sha256").alias("sha"))
+    rows = documents.select("doc_id", F.struct("*").alias("row"), F.lower(F.hex(digest(F.col("text")))).alias("sha"))
+    return (
+        rows.select("row", key.alias("key"))
+        .join(kept.select(key.alias("key")), "key", "left_semi")
+        .dropDuplicates(["key"])
+        .select("row.*")
+    )
+
+
 class DigestIndex:
     """Filters of a corpus's live digests, as a table of ``shard``, ``keys`` and
     ``copies``, for loads that come and go.

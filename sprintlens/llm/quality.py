@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -158,6 +158,15 @@ def train_quality(documents: DataFrame, labels: DataFrame, per_label: int = PER_
     return model
 
 
+def quality_score(text: Column, model: QualityModel) -> Column:
+    """How good a text is, from 0 to 1."""
+
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.scores(texts.tolist()))
+
+    return F.pandas_udf(score, "double")(text)
+
+
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """One row per document: ``doc_id``, ``held_out``, ``score`` (higher for
     better texts) and ``predicted``, 1 from ``threshold`` on.
@@ -165,15 +174,17 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
     NULL and empty texts get the score of a text without features.  Whole texts
     are read; repeated rows and NULL ids are treated row by row.
     """
-
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(texts.tolist()))
-
     return documents.select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.pandas_udf(score, "double")("text").alias("score")
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_score(F.col("text"), model).alias("score")
     ).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def scored_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Trains on four fifths of the labelled documents and scores all documents."""
     return score_quality(documents, train_quality(documents, labels.where(~held_out(F.col("doc_id")))))
+
+
+def good_documents(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows whose score reaches ``threshold``, with all columns."""
+    model = train_quality(documents, labels.where(~held_out(F.col("doc_id"))))
+    return documents.where(quality_score(F.col("text"), model) >= threshold)

@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sprintlens.llm import exact, language, mixing, packing, pseudonyms, quality, secrets, simhash
+from sprintlens.llm import (
+    exact,
+    fingerprints,
+    language,
+    mixing,
+    packing,
+    passages,
+    pseudonyms,
+    quality,
+    secrets,
+    simhash,
+)
 from sprintlens.llm.tables import read_table
 
 
@@ -39,3 +50,11 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, base_dir: str, key: str = "change me") -> DataFrame:
     """Pass a secret ``key`` of your own: whoever knows it can undo the result."""
     return pseudonyms.pseudonymise(read_table(spark, base_dir, "documents"), key)
+
+
+def compared_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fingerprints.compared_fingerprints(read_table(spark, base_dir, "documents"))
+
+
+def passage_removals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return passages.passage_removals(read_table(spark, base_dir, "documents"))

@@ -213,3 +213,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     return rows.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def without_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:
+    """One row of each component, the one with the smallest id, with all columns.
+    Rows without an id stay."""
+    dropped = near_duplicates(documents, **options).where("doc_id != component_id").select("doc_id").distinct()
+    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
