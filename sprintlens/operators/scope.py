@@ -16,15 +16,31 @@ from pyspark.sql import functions as F
 
 from sprintlens.params import Scope, Sprint
 
-# Scope tables are configuration, inlined into the plan as literals.  A
-# list longer than this is almost certainly a data table given by mistake.
-MAX_SCOPE_ENTRIES = 10_000
+# Above this many patterns, one regular expression replaces the chain of ORs,
+# whose depth the planner could not handle.
+MAX_CHAINED_PATTERNS = 20
+
+
+def _as_regex(pattern: str) -> str:
+    """The regular expression of a ``LIKE`` pattern."""
+    parts, quoted = [], False
+    for char in pattern:
+        if quoted or char not in "%_\\":
+            parts.append(char if char.isalnum() else f"\\x{{{ord(char):x}}}")
+            quoted = False
+        elif char == "\\":
+            quoted = True
+        else:
+            parts.append(".*" if char == "%" else ".")
+    return "".join(parts)
 
 
 def repo_matches(repo: Column, patterns: tuple[str, ...]) -> Column:
     """True when the name matches any pattern, ignoring letter case only."""
     if not patterns:
         return F.lit(False)
+    if len(patterns) > MAX_CHAINED_PATTERNS:
+        return F.lower(repo).rlike("(?s)^(?:" + "|".join(_as_regex(p.lower()) for p in patterns) + ")\\z")
     return reduce(lambda a, b: a | b, [repo.ilike(p) for p in patterns])
 
 
@@ -95,18 +111,15 @@ def since_start(rows: DataFrame, sprint: Sprint) -> DataFrame:
 def load_scope(patterns: DataFrame, excluded: DataFrame) -> Scope:
     """Read the scope from its two parameter tables.
 
-    Both are small configuration tables; they are inlined as literals so
-    Catalyst can fold them into the scan filters.  They are read in one job,
-    and the row count is bounded before anything reaches the driver.
+    Both are configuration, not data that grows with the commits.  They are read
+    in one job and inlined as literals, so that Catalyst can fold them into the
+    scan filters.
     """
     tagged = patterns.select(F.lit("pattern").alias("kind"), F.col("pattern").alias("value")).unionByName(
         excluded.select(F.lit("author").alias("kind"), F.col("author").alias("value"))
     )
-    rows = tagged.where(F.col("value").isNotNull()).distinct().limit(2 * MAX_SCOPE_ENTRIES + 1).collect()
+    rows = tagged.where(F.col("value").isNotNull()).distinct().collect()
     values = {"pattern": [], "author": []}
     for kind, value in rows:
         values[kind].append(value)
-    for kind, found in values.items():
-        if len(found) > MAX_SCOPE_ENTRIES:
-            raise ValueError(f"scope table of {kind}s has more than {MAX_SCOPE_ENTRIES} entries")
     return Scope(tuple(sorted(values["pattern"])), tuple(sorted(values["author"])))

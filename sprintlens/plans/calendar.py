@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sprintlens.functions.timestamps import utc_day
 from sprintlens.operators import calendar as cal
 from sprintlens.operators.broadcast import checked_broadcast
 from sprintlens.operators import scope as sc
@@ -281,6 +282,60 @@ class CalendarAnalysis:
             .orderBy("sprint_id", "hours_left")
         )
 
+    def late_return_by_sprint(self) -> DataFrame:
+        """Per valid sprint, how many of its absent people were active in the
+        next one, the first that starts at or after its deadline.  Without a
+        next sprint both ``next_sprint_id`` and ``num_returned`` are NULL."""
+        valid = self.valid()
+        later = valid.select(F.struct("start_ts", F.col("sprint_id").alias("id")).alias("later"))
+        follows = (F.col("later.start_ts") >= F.col("deadline_ts")) & (F.col("later.id") != F.col("sprint_id"))
+        # Both sides are the calendar.
+        calendar = valid.join(later, follows, "left").groupBy("sprint_id").agg(F.min("later")["id"].alias("next_sprint_id"))
+        active = self._active_pairs().select(F.col("sprint_id").alias("next_sprint_id"), "author", F.lit(1).alias("back"))
+        people = self._absent().select("sprint_id", "author").join(calendar, "sprint_id")
+        counts = people.join(active, ["next_sprint_id", "author"], "left").groupBy("sprint_id").agg(
+            F.count(F.lit(1)).alias("num_absent"), F.count("back").alias("num_returned")
+        )
+        returned = F.when(F.col("next_sprint_id").isNotNull(), F.coalesce("num_returned", F.lit(0)))
+        return (
+            calendar.join(counts, "sprint_id", "left")
+            .select(
+                "sprint_id",
+                "next_sprint_id",
+                F.coalesce("num_absent", F.lit(0)).cast("bigint").alias("num_absent"),
+                returned.cast("bigint").alias("num_returned"),
+            )
+            .orderBy("sprint_id")
+        )
+
+    def repo_inactivity_by_sprint(self) -> DataFrame:
+        """Per valid sprint, the repositories with commits before it and none on
+        time in it, with their last commit before its start.
+
+        Commits are first reduced to the latest of each repository between two
+        neighbouring bounds, which is all that a sprint's test depends on."""
+        t = F.col("commit_date")
+        daily = self._timed().groupBy("repo_name", utc_day("commit_date").alias("day")).agg(F.max(t).alias("last"))
+
+        def build(valid: DataFrame) -> DataFrame:
+            before = F.col("day") < utc_day("start_ts")
+            return daily.join(valid, before).groupBy("sprint_id", "repo_name").agg(F.max("last").alias("last"))
+
+        earlier = cal.per_calendar_chunk(self.valid(), build)
+        # On a sprint's first day the exact time decides.
+        starts = self.valid().select("sprint_id", "start_ts", utc_day("start_ts").alias("day"))
+        same_day = (
+            self._timed()
+            .select("repo_name", "commit_date", utc_day("commit_date").alias("day"))
+            .join(starts, "day")
+            .where(t < F.col("start_ts"))
+            .groupBy("sprint_id", "repo_name")
+            .agg(F.max(t).alias("last"))
+        )
+        last = earlier.union(same_day).groupBy("sprint_id", "repo_name").agg(F.max("last").alias("last_commit_date"))
+        on_time = self.on_time_by_sprint().select("sprint_id", "repo_name").distinct()
+        return last.join(on_time, ["sprint_id", "repo_name"], "left_anti").orderBy("sprint_id", "repo_name")
+
     def deadline_second_commits(self) -> DataFrame:
         """Scoped rows made exactly at a sprint's deadline second: equi-join
         on the instant."""

@@ -5,9 +5,8 @@ the four raw columns unchanged, adds the parsed ``commit_date`` and its UTC
 ``commit_month``, and is written as Parquet partitioned by ``commit_month``
 so reports over one sprint read only the months they need.
 
-The write does not shuffle: every input split writes the months it holds.
-Commits arrive roughly in time order, so a split touches few months;
-``spark.sql.files.maxRecordsPerFile`` bounds file sizes.  Rows whose date text
+Rows are rebalanced by month before the write, so that months get few files and
+adaptive execution splits the large ones.  Rows whose date text
 is present but does not parse go, in addition, to a quarantine folder; in
 strict mode the first such row fails the job instead.
 """
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from sprintlens.operators.normalize import normalize_commits
 from sprintlens.sources.tables import read_commits
 
+NORMALIZED = "repo_name string, author string, date string, message string, commit_date timestamp, commit_month date"
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
@@ -33,7 +33,8 @@ class IngestPaths:
 
 def write_normalized(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     (
-        df.write.mode(mode)
+        df.hint("rebalance", "commit_month")
+        .write.mode(mode)
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("commit_month")
         .parquet(path)
@@ -45,18 +46,20 @@ def ingest_commits(raw: DataFrame, paths: IngestPaths, strict: bool = False) ->
 
     The quarantine is read back from the written table (rows with a date
     text but no ``commit_date``, a filter the Parquet reader applies), so
-    the raw text is parsed only once.  A strict run fails before writing
-    either.
+    the raw text is parsed only once.  A strict run parses everything first and
+    fails before it touches a table that is already there.
     """
-    write_normalized(normalize_commits(raw, strict=strict), paths.table)
-    table = raw.sparkSession.read.parquet(paths.table)
+    if strict:
+        normalize_commits(raw, strict=True).write.format("noop").mode("overwrite").save()
+    write_normalized(normalize_commits(raw), paths.table)
+    table = read_normalized(raw.sparkSession, paths.table)
     failures = table.where(F.col("date").isNotNull() & F.col("commit_date").isNull())
     failures.select("repo_name", "author", "date", "message").write.mode("overwrite").parquet(paths.quarantine)
 
 
 def read_normalized(spark: SparkSession, path: str) -> DataFrame:
     """The normalised commit table, columns in their documented order."""
-    return spark.read.parquet(path).select(
+    return spark.read.schema(NORMALIZED).parquet(path).select(
         "repo_name", "author", "date", "message", "commit_date", "commit_month"
     )
 

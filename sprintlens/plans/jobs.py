@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprintlens.operators.components import bipartite_components
-from sprintlens.operators.sketches import frequent_keys
 from sprintlens.params import DEFAULT_SPRINT, Sprint
 from sprintlens.plans.calendar import CalendarAnalysis
 from sprintlens.plans.inputs import load_inputs
@@ -252,6 +251,14 @@ def local_commit_times(spark: SparkSession, base_dir: str, zone: str = "America/
     return quality.local_commit_times(_raw(spark, base_dir), zone)
 
 
+def late_return_by_sprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar_analysis(spark, base_dir).late_return_by_sprint()
+
+
+def repo_inactivity_by_sprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar_analysis(spark, base_dir).repo_inactivity_by_sprint()
+
+
 # ---- ingest and whole runs -----------------------------------------------------
 # These write tables.  Their output goes to a fresh folder under the
 # session's shared checkpoint folder (``spark.checkpoint.dir``).
@@ -273,14 +280,14 @@ def commits_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the commit files of ``base_dir`` not loaded before (here: all)."""
     configure(spark)
     paths = _stream_paths(spark, "commits-incremental")
-    return stream_ingest.run_incremental_load(spark, base_dir, paths, file_glob="commits.parquet")
+    return stream_ingest.run_incremental_load(spark, table_path(base_dir, "commits"), paths)
 
 
 def commits_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the continuous ingest until everything present is consumed."""
     configure(spark)
     paths = _stream_paths(spark, "commits-stream")
-    queries = stream_ingest.start_stream_ingest(spark, base_dir, paths, file_glob="commits.parquet", interval="1 second")
+    queries = stream_ingest.start_stream_ingest(spark, table_path(base_dir, "commits"), paths, interval="1 second")
     try:
         for q in queries:
             q.processAllAvailable()
@@ -322,9 +329,7 @@ def _live(spark: SparkSession, base_dir: str, names: tuple[str, ...], sprint: Sp
     """Stream the commit files of ``base_dir`` through the live report
     queries until everything present is consumed."""
     inputs = load_inputs(spark, base_dir)
-    live = LiveSprintReports(
-        spark, base_dir, work_dir(spark, "live-reports"), sprint, inputs.scope, file_glob="commits.parquet"
-    )
+    live = LiveSprintReports(spark, table_path(base_dir, "commits"), work_dir(spark, "live-reports"), sprint, inputs.scope)
     live.run_available(names)
     return live
 
@@ -370,10 +375,16 @@ def approx_repo_author_counts(spark: SparkSession, base_dir: str, rsd: float | N
 
 
 def approx_top_repos(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT) -> DataFrame:
-    """Repositories holding at least about 1% of the on-time commits, with
-    counts at most 0.1% of those commits below the truth."""
-    on_time = analysis(spark, base_dir, sprint).on_time()
-    hot = frequent_keys(on_time, "repo_name", name="approx_commits")
+    """Repositories holding at least 0.75% of the on-time commits.
+
+    The counts are exact: a grouped count ships one row per repository and
+    task, no more than a summary would, and reads the commits once."""
+    counts = analysis(spark, base_dir, sprint).repo_commit_counts()
+    # One row per repository; the total over them needs no second scan.
+    share = counts.withColumn("total", F.sum("num_commits").over(Window.partitionBy()))
+    hot = share.where(F.col("num_commits") >= 0.0075 * F.col("total")).select(
+        "repo_name", F.col("num_commits").cast("double").alias("approx_commits")
+    )
     return hot.orderBy(F.col("approx_commits").desc(), "repo_name")
 
 

@@ -1,18 +1,16 @@
 """Absence risk: how likely a person is to go silent in the next sprint.
 
-The score is a smoothed, recency-weighted absence rate over the sprints in
-which the person took part (committed on time, or only after the deadline).
-Sprint ``i`` sprints before the most recent one weighs ``decay ** i``, and a
-prior of ``prior_weight`` pseudo-sprints at the overall absence rate keeps
-people with a short history near the average:
+The score is a smoothed, recency-weighted absence rate over the sprints whose
+deadline came after the person's first commit.  A sprint in which they were not
+active counts as an absence, also when they never came back.  Sprint ``i``
+sprints before the most recent one weighs ``decay ** i``, and a prior of
+``prior_weight`` pseudo-sprints at the overall absence rate keeps people with a
+short history near the average:
 
     score = (sum(w * absent) + prior_weight * base_rate) / (sum(w) + prior_weight)
 
 ``as_of`` restricts both the calendar and the commits to what was known at
-that instant, which is how the score is validated on held-out sprints.  On
-those, absence behaved as a steady habit: weaker decay ranked better
-(held-out AUC about 0.70 and 0.89 on two sprints with decay 0.9, against
-0.67 and 0.86 with 0.7), so the default keeps only a mild recency weight.
+that instant, which is how the score is validated on held-out sprints.
 """
 
 from __future__ import annotations
@@ -22,6 +20,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sprintlens.operators.calendar import per_calendar_chunk
 from sprintlens.params import DEFAULT_SCOPE, Scope, _as_utc
 from sprintlens.plans.calendar import CalendarAnalysis
 
@@ -45,8 +44,18 @@ def absence_risk_scores(
     order = valid.select(
         "sprint_id", F.dense_rank().over(Window.orderBy(F.col("deadline_ts").desc())).alias("age")
     )
-    activity = cal.author_sprint_activity().join(order, "sprint_id")
-    participated = activity.where(F.col("active") | F.col("is_absent"))
+    first = cal._timed().groupBy("author").agg(F.min("commit_date").alias("first_commit"))
+
+    def build(sprints: DataFrame) -> DataFrame:
+        return first.join(sprints, F.col("first_commit") < F.col("deadline_ts")).select("sprint_id", "author")
+
+    active = cal._active_pairs().withColumn("active", F.lit(True))
+    participated = (
+        per_calendar_chunk(valid, build)
+        .join(active, ["sprint_id", "author"], "left")
+        .withColumn("is_absent", F.col("active").isNull())
+        .join(order, "sprint_id")
+    )
     absent = F.col("is_absent").cast("double")
     weight = F.pow(F.lit(decay), F.col("age") - F.lit(1))
     per_author = participated.groupBy("author").agg(

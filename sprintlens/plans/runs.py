@@ -10,6 +10,7 @@ the returned frames are read back from what was written.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,13 +118,17 @@ def sprint_from_calendar(commits: DataFrame, sprints: DataFrame, sprint_id: int)
     """The bounds of one calendar sprint; fails for an unknown or invalid id.
     Only the one matching calendar row reaches the driver."""
     cal = CalendarAnalysis(commits, sprints)
-    rows = cal.sprint_bounds().where(F.col("sprint_id") == F.lit(sprint_id)).limit(2).collect()
+    # Seconds are collected, since timestamps arrive in the driver's own zone.
+    bounds = cal.sprint_bounds().where(F.col("sprint_id") == F.lit(sprint_id))
+    rows = bounds.select(
+        "is_valid", F.unix_seconds("start_ts").alias("start"), F.unix_seconds("deadline_ts").alias("deadline")
+    ).limit(2).collect()
     if not rows:
         raise ValueError(f"unknown sprint id {sprint_id}")
     row = rows[0]
     if not row.is_valid:
         raise ValueError(f"sprint {sprint_id} is not valid: its start is after its deadline or its bounds are unusable")
-    return Sprint(row.start_ts, row.deadline_ts)
+    return Sprint(*(datetime.fromtimestamp(s, timezone.utc) for s in (row.start, row.deadline)))
 
 
 def sprint_report_by_id(

@@ -25,6 +25,10 @@ from sprintlens.operators.normalize import normalize_commits, parse_failures
 from sprintlens.sources.tables import COMMITS_SCHEMA
 
 
+# The source skips files this much older than the newest one it has seen.
+NO_AGE_LIMIT = "100000d"
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Where a streaming ingest writes: the table, the quarantine and the
@@ -39,8 +43,13 @@ def read_commit_stream(
     spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Raw commit files arriving in ``source_dir`` (matching ``file_glob``),
-    in file order, as a stream of the four text columns."""
-    reader = spark.readStream.schema(COMMITS_SCHEMA).option("pathGlobFilter", file_glob)
+    in file order, as a stream of the four text columns.
+
+    ``source_dir`` may also be a single file.  No file is too old to be read:
+    backfills and copies keep their times."""
+    reader = (
+        spark.readStream.schema(COMMITS_SCHEMA).option("pathGlobFilter", file_glob).option("maxFileAge", NO_AGE_LIMIT)
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)

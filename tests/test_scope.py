@@ -1,6 +1,5 @@
-import pytest
-
 from sprintlens.operators import scope as sc
+from sprintlens.params import Scope
 from sprintlens.sources.tables import EXCLUDED_AUTHORS_SCHEMA, REPO_PATTERNS_SCHEMA
 
 
@@ -13,12 +12,14 @@ def test_load_scope_reads_both_tables(spark):
     assert scope.excluded_authors == ("Course Staff", "Org Bot")
 
 
-def test_load_scope_bounds_the_tables(spark, monkeypatch):
-    monkeypatch.setattr(sc, "MAX_SCOPE_ENTRIES", 2)
-    patterns = spark.createDataFrame([(f"%p{i}%",) for i in range(3)], REPO_PATTERNS_SCHEMA)
-    excluded = spark.createDataFrame([], EXCLUDED_AUTHORS_SCHEMA)
-    with pytest.raises(ValueError, match="more than 2"):
-        sc.load_scope(patterns, excluded)
+def test_long_scope_lists(spark):
+    # Made-up names, far more than a chain of conditions could hold.
+    patterns = tuple(f"%team_{i}.x%" for i in range(4000))
+    names = tuple(f"person {i}" for i in range(20000))
+    rows = [("a-TEAM-17.x-b", "someone"), ("a-team-17-x", "someone"), ("team-3999.X", "person 19999"), ("TEAM 4.x", None)]
+    commits = spark.createDataFrame(rows, "repo_name string, author string")
+    got = sc.scoped(commits, Scope(patterns, names)).collect()
+    assert [tuple(r) for r in got] == [("a-TEAM-17.x-b", "someone")]
 
 
 def test_like_patterns_ignore_case_but_not_accents(spark):
