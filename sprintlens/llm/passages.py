@@ -9,7 +9,7 @@ phrases, and only the dictionary of distinct phrases needs a closer look.
 
 1. Phrases are dealt out by their trigger and sorted.  All copies of a phrase but
    those in its first document are repeats.
-2. Phrases that begin or end alike but are not equal may share some 50-byte
+2. Phrases that are alike around the trigger but not equal may share some 50-byte
    strings, as at the ends of a copied passage.  Their suffixes of 50 bytes are
    dealt out and sorted in the same way.
 
@@ -31,16 +31,17 @@ from sprintlens.llm.tables import stored
 
 LENGTH = 50
 TRIGGER = 8
-# A string has this many bytes beside its trigger, so at least half of them
-# stand on one side.
-BESIDE = (LENGTH - TRIGGER) // 2
+# Wherever the trigger stands in a string, the string holds one of these stretches:
+# NEAR bytes that begin so many bytes before the trigger.
+SHIFTS, NEAR = (0, 14, 28), 36
 BLOCK_BYTES = 4_000_000
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 SYMBOLS = np.random.default_rng(50).integers(1, 1 << 63, 256, np.uint64)
 
-PIECES = "task int, hash binary, ahead binary, behind binary, doc binary, start binary, size binary, done binary"
+PIECES = "task int, hash binary, near0 binary, near1 binary, near2 binary, doc binary, start binary, size binary, done binary"
+KINDS = {"hash": "<u8", "near0": "<u4", "near1": "<u4", "near2": "<u4", "doc": "<i8", "start": "<i4", "size": "<u4"}
 FOUND = "doc_id long, start long, stop long, open boolean"
 
 
@@ -131,7 +132,7 @@ def _joined(ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarra
     return np.stack([ids[at], starts[at], np.maximum.reduceat(stops, at)], 1)
 
 
-def _dealt(block: Block, owner, start, count, place, ahead, behind, tasks: int) -> pa.RecordBatch:
+def _dealt(block: Block, owner, start, count, place, near: list[np.ndarray], tasks: int) -> pa.RecordBatch:
     """Pieces by task.  What the block itself shows to be a repeat is done."""
     ids, start_in = block.ids[owner], start - block.begins[owner]
     hashes = block.hashes(start, count + LENGTH - 1)
@@ -142,16 +143,15 @@ def _dealt(block: Block, owner, start, count, place, ahead, behind, tasks: int)
     order = np.argsort(task, kind="stable")
     kept, task = kept[order], task[order]
     cuts = np.searchsorted(task, np.arange(tasks + 1)).tolist()
-    columns = [hashes, ahead, behind, ids, start_in, count]
-    kinds = ["<u8", "<u4", "<u4", "<i8", "<i4", "<u4"]
-    rows: list[list] = [[] for _ in range(8)]
+    columns = [hashes, *near, ids, start_in, count]
+    rows: list[list] = [[] for _ in range(len(columns) + 2)]
     for number, (a, b) in enumerate(zip(cuts, cuts[1:])):
         last = finished[number::tasks]
         if b > a or len(last):
             rows[0].append(number)
-            for row, column, kind in zip(rows[1:], columns, kinds):
+            for row, column, kind in zip(rows[1:], columns, KINDS.values()):
                 row.append(column[kept[a:b]].astype(kind).tobytes())
-            rows[7].append(last.astype("<i8").tobytes())
+            rows[-1].append(last.astype("<i8").tobytes())
     return pa.RecordBatch.from_arrays(
         [pa.array(rows[0], pa.int32()), *(pa.array(r, pa.binary()) for r in rows[1:])],
         names=[c.split()[0] for c in PIECES.split(", ")],
@@ -172,8 +172,7 @@ def _alike(near: np.ndarray, hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 def _sorted_out(group: pd.DataFrame) -> pd.DataFrame:
     """Repeats among a task's pieces, and the phrases to look into (``open``)."""
-    kinds = {"hash": "<u8", "ahead": "<u4", "behind": "<u4", "doc": "<i8", "start": "<i4", "size": "<u4"}
-    hashes, ahead, behind, ids, start, size = (np.frombuffer(b"".join(group[c]), k) for c, k in kinds.items())
+    hashes, *near, ids, start, size = (np.frombuffer(b"".join(group[c]), k) for c, k in KINDS.items())
     done = np.frombuffer(b"".join(group["done"]), "<i8").reshape(-1, 3)
     open_ = np.zeros((0, 3), np.int64)
     if len(ids):
@@ -183,7 +182,7 @@ def _sorted_out(group: pd.DataFrame) -> pd.DataFrame:
         done = np.concatenate([done, np.stack([ids[again], start[again], stop[again] + LENGTH - 1], 1)])
         left = np.flatnonzero(~again)
         if len(left):
-            look = left[_alike(ahead[left], hashes[left], ids[left]) | _alike(behind[left], hashes[left], ids[left])]
+            look = left[np.any([_alike(n[left], hashes[left], ids[left]) for n in near], axis=0)]
             open_ = np.stack([ids[look], start[look], stop[look]], 1)
     done = _joined(*done.T)
     rows = np.concatenate([done, open_])
@@ -205,13 +204,14 @@ def repeated_stretches(documents: DataFrame, tasks: int) -> DataFrame:
         rows = ((i.as_py(), t.as_py()) for i, t in _rows(batches))
         for block, _ in _blocks(rows):
             owner, start, count, trigger = block.phrases()
-            last = (block.begins + block.sizes)[owner]
-            side = BESIDE + TRIGGER
-            ahead = np.where(trigger + side <= last, block.hashes(trigger, np.minimum(side, last - trigger)), np.uint64(0))
-            before = trigger - BESIDE
-            inside = before >= block.begins[owner]
-            behind = np.where(inside, block.hashes(np.maximum(before, 0), side), np.uint64(0))
-            yield _dealt(block, owner, start, count, block.hashes(trigger, TRIGGER), ahead >> np.uint64(32), behind >> np.uint64(32), tasks)
+            begin, end = block.begins[owner], (block.begins + block.sizes)[owner]
+            near = []
+            for shift in SHIFTS:
+                at = trigger - shift
+                inside = (at >= begin) & (at + NEAR <= end)
+                hashes = block.hashes(np.where(inside, at, 0), NEAR) >> np.uint64(32)
+                near.append(np.where(inside, hashes, np.uint64(0)))
+            yield _dealt(block, owner, start, count, block.hashes(trigger, TRIGGER), near, tasks)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((i.as_py(), t.as_py(), p.as_py()) for i, t, p in _rows(batches))
@@ -223,7 +223,7 @@ def repeated_stretches(documents: DataFrame, tasks: int) -> DataFrame:
             start = first + np.arange(size.sum()) + block.begins[owner]
             nothing = np.zeros(len(start), np.uint32)
             place = block.hashes(start, LENGTH) >> np.uint64(20)
-            yield _dealt(block, owner, start, np.ones(len(start), np.int64), place, nothing, nothing, tasks)
+            yield _dealt(block, owner, start, np.ones(len(start), np.int64), place, [nothing] * len(SHIFTS), tasks)
 
     found = stored(
         documents.select("doc_id", "text").mapInArrow(parse, PIECES).groupBy("task").applyInPandas(_sorted_out, FOUND),
