@@ -41,7 +41,7 @@ INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 SYMBOLS = np.random.default_rng(50).integers(1, 1 << 63, 256, np.uint64)
 
 PIECES = "task int, hash binary, near0 binary, near1 binary, near2 binary, doc binary, start binary, size binary, done binary"
-KINDS = {"hash": "<u8", "near0": "<u4", "near1": "<u4", "near2": "<u4", "doc": "<i8", "start": "<i4", "size": "<u4"}
+KINDS = {"hash": "<u8", "near0": "<u4", "near1": "<u4", "near2": "<u4", "doc": "<i8", "start": "<i4", "size": "u1"}
 FOUND = "doc_id long, start long, stop long, open boolean"
 
 
@@ -150,7 +150,9 @@ def _dealt(block: Block, owner, start, count, place, near: list[np.ndarray], tas
         if b > a or len(last):
             rows[0].append(number)
             for row, column, kind in zip(rows[1:], columns, KINDS.values()):
-                row.append(column[kept[a:b]].astype(kind).tobytes())
+                own = column[kept[a:b]]
+                # Ids are sent as steps, mostly zero, which the shuffle compresses.
+                row.append((np.diff(own, prepend=0) if column is ids else own).astype(kind).tobytes())
             rows[-1].append(last.astype("<i8").tobytes())
     return pa.RecordBatch.from_arrays(
         [pa.array(rows[0], pa.int32()), *(pa.array(r, pa.binary()) for r in rows[1:])],
@@ -172,7 +174,8 @@ def _alike(near: np.ndarray, hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 def _sorted_out(group: pd.DataFrame) -> pd.DataFrame:
     """Repeats among a task's pieces, and the phrases to look into (``open``)."""
-    hashes, *near, ids, start, size = (np.frombuffer(b"".join(group[c]), k) for c, k in KINDS.items())
+    hashes, *near, _, start, size = (np.frombuffer(b"".join(group[c]), k) for c, k in KINDS.items())
+    ids = np.concatenate([np.cumsum(np.frombuffer(steps, KINDS["doc"])) for steps in group["doc"]])
     done = np.frombuffer(b"".join(group["done"]), "<i8").reshape(-1, 3)
     open_ = np.zeros((0, 3), np.int64)
     if len(ids):
