@@ -269,6 +269,12 @@ def commits_ingest(spark: SparkSession, base_dir: str, strict: bool = False) ->
     return ingest.ingest_path(spark, table_path(base_dir, "commits"), paths, strict)
 
 
+def _commit_files(base_dir: str) -> str:
+    """The commit table as a source of streams, one file or a folder of part
+    files.  The braces make it a pattern, which a stream accepts for both."""
+    return table_path(base_dir, "{commits}")
+
+
 def _stream_paths(spark: SparkSession, name: str) -> stream_ingest.StreamPaths:
     out = work_dir(spark, name)
     return stream_ingest.StreamPaths(
@@ -280,14 +286,14 @@ def commits_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the commit files of ``base_dir`` not loaded before (here: all)."""
     configure(spark)
     paths = _stream_paths(spark, "commits-incremental")
-    return stream_ingest.run_incremental_load(spark, table_path(base_dir, "commits"), paths)
+    return stream_ingest.run_incremental_load(spark, _commit_files(base_dir), paths)
 
 
 def commits_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the continuous ingest until everything present is consumed."""
     configure(spark)
     paths = _stream_paths(spark, "commits-stream")
-    queries = stream_ingest.start_stream_ingest(spark, table_path(base_dir, "commits"), paths, interval="1 second")
+    queries = stream_ingest.start_stream_ingest(spark, _commit_files(base_dir), paths, interval="1 second")
     try:
         for q in queries:
             q.processAllAvailable()
@@ -329,7 +335,7 @@ def _live(spark: SparkSession, base_dir: str, names: tuple[str, ...], sprint: Sp
     """Stream the commit files of ``base_dir`` through the live report
     queries until everything present is consumed."""
     inputs = load_inputs(spark, base_dir)
-    live = LiveSprintReports(spark, table_path(base_dir, "commits"), work_dir(spark, "live-reports"), sprint, inputs.scope)
+    live = LiveSprintReports(spark, _commit_files(base_dir), work_dir(spark, "live-reports"), sprint, inputs.scope)
     live.run_available(names)
     return live
 

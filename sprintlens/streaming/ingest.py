@@ -45,7 +45,7 @@ def read_commit_stream(
     """Raw commit files arriving in ``source_dir`` (matching ``file_glob``),
     in file order, as a stream of the four text columns.
 
-    ``source_dir`` may also be a single file.  No file is too old to be read:
+    ``source_dir`` may also be a pattern for files or folders.  No file is too old to be read:
     backfills and copies keep their times."""
     reader = (
         spark.readStream.schema(COMMITS_SCHEMA).option("pathGlobFilter", file_glob).option("maxFileAge", NO_AGE_LIMIT)
