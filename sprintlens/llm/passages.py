@@ -26,6 +26,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from sprintlens.llm.tables import stored
 
@@ -255,8 +256,12 @@ def deduplicated_passages(documents: DataFrame, tasks: int | None = None) -> Dat
     default the session's shuffle partitions; it grows with the corpus.
     """
     tasks = tasks or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    stretches = repeated_stretches(documents, tasks)
+    documents = documents.select("doc_id", "text")
+    if documents.schema["doc_id"].dataType != LongType():
+        documents = documents.withColumn("doc_id", F.col("doc_id").cast("long"))
+    # Both joins read the same rows with an id, so that texts are shuffled once.
+    known = documents.where("doc_id is not null")
+    stretches = repeated_stretches(known, tasks)
     gone = stretches.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("gone"))
 
     def cut(texts: pd.Series, gone: pd.Series) -> pd.DataFrame:
@@ -276,7 +281,8 @@ def deduplicated_passages(documents: DataFrame, tasks: int | None = None) -> Dat
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
     result = F.pandas_udf(cut, "n_bytes long, n_removed long, n_spans long, kept binary")("text", "gone")
-    return documents.join(gone, "doc_id", "left").select("doc_id", result.alias("r")).select("doc_id", "r.*")
+    rest = documents.where("doc_id is null").withColumn("gone", F.lit(None).cast(gone.schema["gone"].dataType))
+    return known.join(gone, "doc_id", "left").union(rest).select("doc_id", result.alias("r")).select("doc_id", "r.*")
 
 
 def passage_removals(documents: DataFrame) -> DataFrame:
