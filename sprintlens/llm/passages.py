@@ -35,7 +35,7 @@ TRIGGER = 8
 # Wherever the trigger stands in a string, the string holds one of these stretches:
 # NEAR bytes that begin so many bytes before the trigger.
 SHIFTS, NEAR = (0, 14, 28), 36
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_500_000
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
