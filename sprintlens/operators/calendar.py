@@ -10,7 +10,7 @@ Two kinds of conditions occur:
   no commit is compared with a sprint it cannot belong to.
 * unbounded conditions (``t >= E``) have no day range.  They are only ever
   evaluated on per-author aggregates (one row per author, or per author and
-  deadline bucket), against a calendar whose size is checked before it is
+  number of deadlines passed), against a calendar whose size is checked before it is
   broadcast.  A calendar above the bound is processed in chunks, each under
   the bound, and the per-sprint results are concatenated.
 """
@@ -87,27 +87,45 @@ def per_calendar_chunk(valid: DataFrame, build: Callable[[DataFrame], DataFrame]
     return out
 
 
-def deadline_buckets(valid: DataFrame) -> DataFrame:
-    """The timeline cut at each distinct deadline: bucket ``k`` holds the
-    instants with exactly ``k`` deadlines at or before them, so bucket 0 is
-    ``(-inf, D1)`` and the last is ``[Dm, +inf)``.  Only used on a checked,
-    broadcast-sized calendar."""
-    deadlines = valid.select(F.col("deadline_ts").alias("lo")).distinct()
-    w = Window.orderBy("lo")
-    cut = deadlines.select("lo", F.row_number().over(w).alias("bucket"), F.lead("lo").over(w).alias("hi"))
-    first = deadlines.agg(F.min("lo").alias("hi")).select(
-        F.lit(None).cast("timestamp").alias("lo"), F.lit(0).cast("int").alias("bucket"), "hi"
+def deadline_days(valid: DataFrame) -> DataFrame:
+    """(day, before, deadlines) from the first deadline's UTC day to the day
+    after the last one: how many distinct deadlines lie before the day, and
+    those on it."""
+    per_day = valid.groupBy(utc_day("deadline_ts").alias("first_day")).agg(F.collect_set("deadline_ts").alias("own"))
+    w = Window.orderBy("first_day")
+    earlier = F.sum(F.size("own")).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    until = F.coalesce(F.date_sub(F.lead("first_day").over(w), 1), F.date_add("first_day", 1))
+    spans = per_day.select("first_day", "own", F.coalesce(earlier, F.lit(0)).alias("earlier"), until.alias("until"))
+    days = spans.withColumn("day", F.explode(F.sequence("first_day", "until")))
+    on_day = F.col("day") == F.col("first_day")
+    return days.select(
+        "day",
+        F.when(on_day, F.col("earlier")).otherwise(F.col("earlier") + F.size("own")).cast("int").alias("before"),
+        F.when(on_day, F.col("own")).otherwise(F.slice("own", 1, 0)).alias("deadlines"),
     )
-    return cut.select("lo", F.col("bucket").cast("int").alias("bucket"), "hi").unionByName(first)
 
 
-def in_bucket(t, buckets_lo, buckets_hi):
-    return (buckets_lo.isNull() | (t >= buckets_lo)) & (buckets_hi.isNull() | (t < buckets_hi))
+def with_passed_deadlines(rows: DataFrame, valid: DataFrame) -> DataFrame:
+    """Rows with ``passed``, the number of distinct deadlines at or before their
+    ``commit_date``; rows before every deadline are dropped.
+
+    An equi-join on the UTC day: a row is compared only with deadlines on its
+    own day.  All days after the last deadline count as the one after it."""
+    last = valid.agg(F.date_add(F.max(utc_day("deadline_ts")), 1).alias("day")).first()["day"]
+    day = F.least(utc_day("commit_date"), F.lit(last).cast("date"))
+    on_day = F.size(F.filter("deadlines", lambda d: d <= F.col("commit_date")))
+    return (
+        rows.withColumn("day", day)
+        .join(deadline_days(valid), "day")
+        .withColumn("passed", F.col("before") + on_day)
+        .where("passed > 0")
+        .drop("day", "before", "deadlines")
+    )
 
 
 def deadline_rank(valid: DataFrame) -> DataFrame:
     """Each sprint with the rank of its deadline among the distinct deadlines
-    (1 for the earliest), matching ``deadline_buckets``."""
+    (1 for the earliest), to compare with ``passed``."""
     ranks = valid.select("deadline_ts").distinct().withColumn(
         "deadline_rank", F.row_number().over(Window.orderBy("deadline_ts")).cast("int")
     )

@@ -89,7 +89,16 @@ class CalendarAnalysis:
         )
 
     def _late_repos(self) -> DataFrame:
-        return count_by(self._late(), ["sprint_id", "repo_name"], "num_late_commits")
+        """Late commits per sprint and repository, summed from counts per author
+        and repository instead of commit rows."""
+        absent = self._absent().join(self._ranked(), "sprint_id")
+        return (
+            self._counts_by_passed("author", "repo_name")
+            .join(absent, "author")
+            .where(F.col("passed") >= F.col("deadline_rank"))
+            .groupBy("sprint_id", "repo_name")
+            .agg(F.sum("n").alias("num_late_commits"))
+        )
 
     def _late_repo_set(self) -> DataFrame:
         """(sprint_id, repo_name) of repositories with a late commit of an
@@ -152,7 +161,7 @@ class CalendarAnalysis:
 
     def repo_rosters_by_sprint(self) -> DataFrame:
         return (
-            self._late_repos()
+            self._late_repo_set()
             .join(self._repo_rosters(), "repo_name")
             .select("sprint_id", "repo_name", "num_collaborators", "collaborators")
             .orderBy("sprint_id", "repo_name")
@@ -207,28 +216,28 @@ class CalendarAnalysis:
             .orderBy("sprint_id", "repo_name")
         )
 
+    def _counts_by_passed(self, *keys: str) -> DataFrame:
+        """Scoped rows per ``keys`` and number of deadlines passed, which is all
+        that lateness depends on."""
+        rows = cal.with_passed_deadlines(self._timed().select(*keys, "commit_date"), self.valid())
+        return rows.groupBy(*keys, "passed").agg(F.count(F.lit(1)).alias("n"))
+
+    def _ranked(self) -> DataFrame:
+        return cal.deadline_rank(self.valid()).select("sprint_id", "deadline_rank")
+
     def _after_counts(self) -> DataFrame:
         """(sprint_id, author, after_commits): scoped rows at or after each
-        sprint's deadline.  Rows are first reduced to counts per author and
-        deadline bucket (one bucket per row, map-side), then the buckets at
-        or past each sprint's deadline are summed."""
-        rows = self._timed().select("author", "commit_date")
+        sprint's deadline."""
+        counts = self._counts_by_passed("author")
 
-        def build(valid: DataFrame) -> DataFrame:
-            buckets = F.broadcast(cal.deadline_buckets(valid))
-            per_bucket = (
-                rows.join(buckets, cal.in_bucket(F.col("commit_date"), F.col("lo"), F.col("hi")))
-                .groupBy("author", "bucket")
-                .agg(F.count(F.lit(1)).alias("n"))
-            )
-            ranked = F.broadcast(cal.deadline_rank(valid).select("sprint_id", "deadline_rank"))
+        def build(ranked: DataFrame) -> DataFrame:
             return (
-                per_bucket.join(ranked, F.col("bucket") >= F.col("deadline_rank"))
+                counts.join(ranked, F.col("passed") >= F.col("deadline_rank"))
                 .groupBy("sprint_id", "author")
                 .agg(F.sum("n").alias("after_commits"))
             )
 
-        return cal.per_calendar_chunk(self.valid(), build)
+        return cal.per_calendar_chunk(self._ranked(), build)
 
     def author_sprint_activity(self) -> DataFrame:
         t = F.col("commit_date")

@@ -260,11 +260,12 @@ def repo_inactivity_by_sprint(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---- ingest and whole runs -----------------------------------------------------
-# These write tables.  Their output goes to a fresh folder under the
-# session's shared checkpoint folder (``spark.checkpoint.dir``).
-def commits_ingest(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
+# These write tables to ``out_dir``, where a second run replaces the reports and
+# loads only new commit files.  Without it, output goes to a fresh folder under
+# the session's shared checkpoint folder (``spark.checkpoint.dir``).
+def commits_ingest(spark: SparkSession, base_dir: str, strict: bool = False, out_dir: str | None = None) -> DataFrame:
     configure(spark)
-    out = work_dir(spark, "commits-ingest")
+    out = out_dir or work_dir(spark, "commits-ingest")
     paths = ingest.IngestPaths(os.path.join(out, "commits"), os.path.join(out, "quarantine"))
     return ingest.ingest_path(spark, table_path(base_dir, "commits"), paths, strict)
 
@@ -275,24 +276,24 @@ def _commit_files(base_dir: str) -> str:
     return table_path(base_dir, "{commits}")
 
 
-def _stream_paths(spark: SparkSession, name: str) -> stream_ingest.StreamPaths:
-    out = work_dir(spark, name)
+def _stream_paths(spark: SparkSession, name: str, out_dir: str | None) -> stream_ingest.StreamPaths:
+    out = out_dir or work_dir(spark, name)
     return stream_ingest.StreamPaths(
         os.path.join(out, "commits"), os.path.join(out, "quarantine"), os.path.join(out, "_checkpoint")
     )
 
 
-def commits_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def commits_incremental_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the commit files of ``base_dir`` not loaded before (here: all)."""
     configure(spark)
-    paths = _stream_paths(spark, "commits-incremental")
+    paths = _stream_paths(spark, "commits-incremental", out_dir)
     return stream_ingest.run_incremental_load(spark, _commit_files(base_dir), paths)
 
 
-def commits_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def commits_stream_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the continuous ingest until everything present is consumed."""
     configure(spark)
-    paths = _stream_paths(spark, "commits-stream")
+    paths = _stream_paths(spark, "commits-stream", out_dir)
     queries = stream_ingest.start_stream_ingest(spark, _commit_files(base_dir), paths, interval="1 second")
     try:
         for q in queries:
@@ -303,31 +304,41 @@ def commits_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_ingest.read_table(spark, paths.table)
 
 
-def report_export(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT) -> DataFrame:
+def report_export(
+    spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT, out_dir: str | None = None
+) -> DataFrame:
     inputs = load_inputs(spark, base_dir)
-    return runs.report_export(inputs.commits, sprint, inputs.scope, work_dir(spark, "report-export"))
+    return runs.report_export(inputs.commits, sprint, inputs.scope, out_dir or work_dir(spark, "report-export"))
 
 
-def sprint_report(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT) -> DataFrame:
+def sprint_report(
+    spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT, out_dir: str | None = None
+) -> DataFrame:
     inputs = load_inputs(spark, base_dir)
-    return runs.sprint_report(inputs.commits, sprint, inputs.scope, work_dir(spark, "sprint-report"))
+    return runs.sprint_report(inputs.commits, sprint, inputs.scope, out_dir or work_dir(spark, "sprint-report"))
 
 
-def sprint_report_by_id(spark: SparkSession, base_dir: str, sprint_id: int = 115) -> DataFrame:
+def sprint_report_by_id(
+    spark: SparkSession, base_dir: str, sprint_id: int = 115, out_dir: str | None = None
+) -> DataFrame:
     inputs = load_inputs(spark, base_dir)
     return runs.sprint_report_by_id(
-        inputs.commits, inputs.sprints, sprint_id, inputs.scope, work_dir(spark, "sprint-report")
+        inputs.commits, inputs.sprints, sprint_id, inputs.scope, out_dir or work_dir(spark, "sprint-report")
     )
 
 
-def on_time_report(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT) -> DataFrame:
+def on_time_report(
+    spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT, out_dir: str | None = None
+) -> DataFrame:
     inputs = load_inputs(spark, base_dir)
-    return runs.on_time_report(inputs.commits, sprint, inputs.scope, work_dir(spark, "on-time-report"))
+    return runs.on_time_report(inputs.commits, sprint, inputs.scope, out_dir or work_dir(spark, "on-time-report"))
 
 
-def late_report(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT) -> DataFrame:
+def late_report(
+    spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT, out_dir: str | None = None
+) -> DataFrame:
     inputs = load_inputs(spark, base_dir)
-    return runs.late_report(inputs.commits, sprint, inputs.scope, work_dir(spark, "late-report"))
+    return runs.late_report(inputs.commits, sprint, inputs.scope, out_dir or work_dir(spark, "late-report"))
 
 
 # ---- live reports over a commit stream ---------------------------------------

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from golden import golden
 from sprintlens.params import Sprint
-from sprintlens.plans import ingest, runs
+from sprintlens.plans import ingest, jobs, runs
 from sprintlens.plans.inputs import load_inputs
 from sprintlens.plans.sprint import SprintAnalysis
 
@@ -67,3 +67,20 @@ def test_batch_ingest(spark, data_root, tmp_path):
     assert bad.count() == table.where(F.col("date").isNotNull() & F.col("commit_date").isNull()).count() > 0
     with pytest.raises(Exception):
         ingest.ingest_path(spark, os.path.join(base, "commits.parquet"), ingest.IngestPaths(str(tmp_path / "s"), str(tmp_path / "sq")), strict=True)
+
+
+def test_jobs_write_where_the_caller_says(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    first = jobs.report_export(spark, folder, out_dir=f"{scratch}/reports").collect()
+    assert jobs.report_export(spark, folder, out_dir=f"{scratch}/reports").collect() == first
+    rows = spark.read.parquet(f"{folder}/commits.parquet").count()
+    for _ in range(2):
+        jobs.commits_incremental_load(spark, folder, out_dir=f"{scratch}/table")
+    written = [spark.read.parquet(f"{scratch}/table/{t}").count() for t in ("commits", "quarantine")]
+    assert written[0] == rows and written[1] < rows
+
+    jobs.late_report(spark, folder, out_dir=f"{scratch}/late")
+    late = spark.read.parquet(f"{scratch}/late/late_repo_count").first().num_late_repos
+    assert late == spark.read.parquet(f"{scratch}/late/repo_rosters").count() == jobs.late_repos(spark, folder).count()
+    jobs.on_time_report(spark, folder, out_dir=f"{scratch}/on-time")
+    assert spark.read.parquet(f"{scratch}/on-time/top_repos").collect() == jobs.top_repos(spark, folder).collect()
