@@ -5,10 +5,11 @@ two bits of each.  So every fingerprint stands for all its variants within half
 the allowed distance, and fingerprints that share a variant are near.
 
 There are 2,081 variants of a 64-bit fingerprint.  They are dealt out to tasks
-by a few parity bits.  Parity tells beforehand which bit changes lead to which
-task, so only the fingerprint itself is sent, once to each task, and its
-variants for that task are made there.  A task works through its variants in
-passes of bounded size.  All fingerprints around one variant are near each other,
+by parity bits, each over a block of the fingerprint.  A change of two bits turns
+at most two parities, so the variants lead to few tasks.  Only the fingerprint
+itself is sent, once to each of them, and its variants for that task are made
+there.  The number of tasks grows with the corpus, so that what one of them holds
+stays bounded, and it works through its variants in passes of bounded size.  All fingerprints around one variant are near each other,
 so each is linked to the least of them and no pairs within a group are listed.
 """
 
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -30,8 +32,10 @@ from sprintlens.operators.components import connected_components
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
-# Tasks that variants are dealt to, as a power of two.
+# Least number of tasks that variants are dealt to, as a power of two, and the
+# fingerprints that a task holds on average before there are more tasks.
 TASK_BITS = 5
+TASK_FINGERPRINTS = 16_000_000
 # Variants that a task makes at a time: 8 bytes each, held three times.
 PASS_VARIANTS = 4_000_000
 
@@ -69,14 +73,16 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
 
 
 class Parity:
-    """``bits`` parities of a fingerprint, each over a random half of its bits.
+    """Parities of a fingerprint: ``task_bits`` over blocks of its bits, then
+    ``pass_bits`` over random halves of them.
 
     They are linear: the parities of a fingerprint with some bits changed are
     its own, XOR those of the change.
     """
 
-    def __init__(self, bits: int) -> None:
-        columns = np.random.default_rng(64).integers(0, 1 << 20, 64).astype(np.uint32) & np.uint32((1 << bits) - 1)
+    def __init__(self, task_bits: int, pass_bits: int = 0) -> None:
+        halves = np.random.default_rng(64).integers(0, 1 << pass_bits, 64)
+        columns = (1 << np.arange(64) % task_bits | halves << task_bits).astype(np.uint32)
         self._tables = np.zeros((8, 256), np.uint32)
         for byte in range(8):
             for bit in range(8):
@@ -96,11 +102,19 @@ def changes_within(bits: int) -> np.ndarray:
     return np.array(ones, np.uint64)
 
 
-def _by_parity(values: np.ndarray, parity: Parity, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Values in order of their parities, and where each parity begins."""
+def task_bits_for(fingerprints: int, max_bits: int = MAX_BITS) -> int:
+    """How many tasks, as a power of two, keep each one's share bounded."""
+    bits = TASK_BITS
+    while fingerprints * sum(comb(bits, n) for n in range((max_bits + 1) // 2 + 1)) > TASK_FINGERPRINTS << bits:
+        bits += 1
+    return bits
+
+
+def _by_parity(values: np.ndarray, parity: Parity) -> tuple[np.ndarray, np.ndarray]:
+    """Values in order of their parities, and these."""
     found = parity(values)
     order = np.argsort(found, kind="stable")
-    return values[order], np.searchsorted(found[order], np.arange((1 << bits) + 1))
+    return values[order], found[order]
 
 
 def _least_linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,20 +138,21 @@ def near_links(values: np.ndarray, task: int, task_bits: int, max_bits: int) ->
     """Links between distinct fingerprints that share a variant of this task."""
     masks = changes_within((max_bits + 1) // 2)
     pass_bits = max(0, int(np.ceil(np.log2(max(1, len(values) * len(masks) / (PASS_VARIANTS << task_bits))))))
-    bits = task_bits + pass_bits
-    parity = Parity(bits)
-    values, starts = _by_parity(np.unique(values), parity, bits)
-    masks, mask_starts = _by_parity(masks, parity, bits)
+    parity = Parity(task_bits, pass_bits)
+    values, own = _by_parity(np.unique(values), parity)
+    masks, turned = _by_parity(masks, parity)
+    turns, cuts = np.unique(turned, return_index=True)
+    changes = np.split(masks, cuts[1:])
     links = [np.zeros((0, 2), np.uint64)]
     for step in range(1 << pass_bits):
-        goal = task | step << task_bits
+        # Fingerprints that each kind of change leads to this pass.
+        sources = turns ^ np.uint32(task | step << task_bits)
+        bounds = (np.searchsorted(own, sources, side).tolist() for side in ("left", "right"))
         made, owners = [], []
-        for own in range(1 << bits):
-            group = np.arange(starts[own], starts[own + 1], dtype=np.uint32)
-            change = masks[mask_starts[own ^ goal] : mask_starts[(own ^ goal) + 1]]
-            if len(group) and len(change):
-                made.append((values[group][:, None] ^ change).ravel())
-                owners.append(np.repeat(group, len(change)))
+        for start, stop, change in zip(*bounds, changes):
+            if stop > start:
+                made.append((values[start:stop, None] ^ change).ravel())
+                owners.append(np.repeat(np.arange(start, stop, dtype=np.uint32), len(change)))
         if not made:
             continue
         variants = np.concatenate(made)
@@ -167,19 +182,22 @@ def near_links(values: np.ndarray, task: int, task_bits: int, max_bits: int) ->
 def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, task_bits: int = TASK_BITS) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints within ``max_bits`` of
     each other, directly or through others.  ``distinct`` has one column."""
-    reached = sorted(set(Parity(task_bits)(changes_within((max_bits + 1) // 2)).tolist()))
+    reached = np.unique(Parity(task_bits)(changes_within((max_bits + 1) // 2)))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parity = Parity(task_bits)
         for batch in batches:
+            if not batch.num_rows:
+                continue
             values = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            own = parity(values)
-            for task in range(1 << task_bits):
-                sent = values[np.isin(own ^ np.uint32(task), reached)]
-                if len(sent):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([task], pa.int32()), pa.array([sent.tobytes()], pa.binary())], names=["task", "values"]
-                    )
+            task = (parity(values)[:, None] ^ reached).ravel()
+            order = np.argsort(task, kind="stable")
+            tasks, cuts = np.unique(task[order], return_index=True)
+            sent = np.split(np.repeat(values, len(reached))[order], cuts[1:])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(tasks.astype(np.int32)), pa.array([v.tobytes() for v in sent], pa.binary())],
+                names=["task", "values"],
+            )
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         values = np.frombuffer(b"".join(group["values"]), np.uint64)
@@ -203,7 +221,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     """
     rows = stored(fingerprints(documents, shingle_words), "fingerprints")
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    links = fingerprint_links(distinct.select("fingerprint"), max_bits)
+    links = fingerprint_links(distinct.select("fingerprint"), max_bits, task_bits_for(rows.count(), max_bits))
     linked = connected_components(links, "a", "b").select(F.col("node").alias("fingerprint"), "component")
     labelled = distinct.join(linked, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
