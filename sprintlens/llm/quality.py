@@ -17,7 +17,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from sprintlens.llm.features import blocks, grams, held_out, word_forms
@@ -121,14 +120,10 @@ def _calibrate(model: QualityModel, rows: list[np.ndarray], good: np.ndarray) ->
 def train_quality(documents: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> QualityModel:
     """Learns from the texts of labelled documents, at most ``per_label`` for
     each of the labels 0 and 1.  Without both labels every text scores 0.5."""
-    turn = F.row_number().over(W.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = (
-        labels.where("quality in (0, 1) and doc_id is not null")
-        .select("doc_id", "quality")
-        .withColumn("turn", turn)
-        .where(F.col("turn") <= per_label)
-        .select("doc_id", "quality")
-    )
+    known = labels.where("doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
+    # Each task keeps its first rows by a hash, however many a label has.
+    some = [known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for q in (0, 1)]
+    chosen = some[0].union(some[1])
     # At most 2 * per_label rows of two numbers.
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
@@ -139,7 +134,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, per_label: int = PER_
 
     rows = (
         sample.where(F.length("text") <= LONGEST)
-        .select("text", F.col("quality").cast("int"))
+        .select("text", "quality")
         .mapInArrow(profile, "quality int, features binary")
         .toPandas()
         .sort_values(["features", "quality"])
