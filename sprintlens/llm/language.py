@@ -125,8 +125,9 @@ def _follow_leader(
 
 
 def train_languages(documents: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Learns from ``text`` and ``lang`` of the rows that have a language."""
-    labelled = documents.where("lang is not null").select("text", "lang")
+    """Learns from ``text`` and ``lang`` of the rows that have a language.
+    ``doc_id`` only spreads the choice of rows, so that copies are chosen one by one."""
+    labelled = documents.where("lang is not null").select("doc_id", "text", "lang")
     counts, total = document_counts(labelled)
     rarity = np.log((total + 1) / (counts + 1)) + 1
     known = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -135,7 +136,7 @@ def train_languages(documents: DataFrame, per_language: int = PER_LANGUAGE) -> L
 
     # A hash picks about as many documents of each language, without a sort.
     share = F.create_map(*(F.lit(v) for k, n in sorted(known.items()) for v in (k, min(1.0, per_language / n))))
-    chance = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = labelled.where((chance < share[F.col("lang")]) & (F.length("text") <= LONGEST))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +152,7 @@ def train_languages(documents: DataFrame, per_language: int = PER_LANGUAGE) -> L
                 [batch.column(1), pa.array(index, pa.binary()), pa.array(values, pa.binary())], names=["lang", "i", "v"]
             )
 
-    got = sample.mapInArrow(profile, "lang string, i binary, v binary").toPandas().sort_values(["lang", "i", "v"])
+    got = sample.select("text", "lang").mapInArrow(profile, "lang string, i binary, v binary").toPandas().sort_values(["lang", "i", "v"])
     languages = sorted(known)
     rows = []
     for i, v in zip(got["i"], got["v"]):
