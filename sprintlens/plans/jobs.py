@@ -342,33 +342,34 @@ def late_report(
 
 
 # ---- live reports over a commit stream ---------------------------------------
-def _live(spark: SparkSession, base_dir: str, names: tuple[str, ...], sprint: Sprint = DEFAULT_SPRINT) -> LiveSprintReports:
+def _live(spark: SparkSession, base_dir: str, names: tuple[str, ...], out_dir: str | None) -> LiveSprintReports:
     """Stream the commit files of ``base_dir`` through the live report
-    queries until everything present is consumed."""
+    queries until everything present is consumed.  With the same ``out_dir`` a
+    later run reads only new files."""
     inputs = load_inputs(spark, base_dir)
-    live = LiveSprintReports(spark, _commit_files(base_dir), work_dir(spark, "live-reports"), sprint, inputs.scope)
+    live = LiveSprintReports(spark, _commit_files(base_dir), out_dir or work_dir(spark, "live-reports"), scope=inputs.scope)
     live.run_available(names)
     return live
 
 
-def on_time_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _live(spark, base_dir, ("on_time_counts",)).on_time_counts()
+def on_time_counts_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _live(spark, base_dir, ("on_time_counts",), out_dir).on_time_counts()
 
 
-def absent_authors_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _live(spark, base_dir, ("author_status",)).absent_authors()
+def absent_authors_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _live(spark, base_dir, ("author_status",), out_dir).absent_authors()
 
 
-def late_commits_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _live(spark, base_dir, ("author_status", "after_rows")).late_commits()
+def late_commits_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _live(spark, base_dir, ("author_status", "after_rows"), out_dir).late_commits()
 
 
-def latest_commit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _live(spark, base_dir, ("latest_candidates",)).latest_commits()
+def latest_commit_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _live(spark, base_dir, ("latest_candidates",), out_dir).latest_commits()
 
 
-def sprint_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _live(spark, base_dir, ("author_status", "after_rows", "latest_candidates")).sprint_summary()
+def sprint_summary_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _live(spark, base_dir, ("author_status", "after_rows", "latest_candidates"), out_dir).sprint_summary()
 
 
 # ---- approximate and graph views ---------------------------------------------
