@@ -193,7 +193,7 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     NULL text stays NULL with zero values.  Other columns are ignored; repeated
     rows and NULL ids are treated row by row.
     """
-    some = F.coalesce(F.col("text").rlike("[0-9]") & F.col("text").rlike(ANY), F.lit(False))
+    some = F.coalesce(F.col("text").rlike("[0-9@]") & F.col("text").rlike(ANY), F.lit(False))
     found = documents.select("doc_id", "text", F.when(some, F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("found"))
     between = F.split("text", ANY, -1)
     # One more gap than values: the last gap is followed by nothing.
