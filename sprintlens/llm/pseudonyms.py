@@ -34,7 +34,32 @@ DATE_FORMATS = {
 }
 # First day of a span of 65,536 days, which ends in 2099.
 FIRST_DAY = "1920-01-01"
-ANY = START + "(?:" + "|".join(KINDS.values()) + ")" + END
+# Card numbers may stand in a row with other numbers.  Grouped ones are looked for
+# there in the usual groups and with an issuer's first digits, or else tables of
+# years would be full of them.  In any other groups, a card number stands alone.
+CARD_START = rf"(?:{START}|(?<=\p{{N}}-))"
+CARD_END = r"(?![\p{L}\p{N}_@]|\.\p{N})"
+ISSUER = r"(?=[3-6]|2[2-7]|9792)"
+CARD_GROUPS = (
+    r"\d{13,19}",
+    ISSUER + r"\d{4}([ -])\d{4}\2\d{4}\2\d{4}",
+    ISSUER + r"\d{4}([ -])\d{4}\2\d{4}\2\d{4}\2\d{1,3}",
+    ISSUER + r"\d{4}([ -])\d{6}\2\d{4,5}",
+)
+CARD_ALONE = rf"(?<!\d[ -]){KINDS['card']}(?![ -]?\d)"
+# All kinds, with CARDS in place of a text's card numbers.  A date may be followed
+# by a time, and a telephone number doesn't reach into a card number.
+CARDS = "<cards>"
+ANY = "|".join(
+    (
+        f"{START}(?:{KINDS['email']}|{KINDS['ip']}){END}",
+        rf"{START}{KINDS['date']}(?:(?=[Tt]\d\d)|{END})",
+        f"{START}{KINDS['ssn']}{END}",
+        f"{CARD_START}(?:{CARDS}){CARD_END}",
+        START + KINDS["phone"].removesuffix(r"\d{4}") + rf"(?!(?:{CARDS}){CARD_END})\d{{4}}{END}",
+    )
+)
+NOTHING = "(?!)"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -111,6 +136,25 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def _valid_card(value: Column) -> Column:
+    return F.call_function("luhn_check", _digits(value))
+
+
+def card_numbers(text: Column) -> Column:
+    """The card numbers in ``text``, those in usual groups first."""
+
+    def valid(groups: str) -> Column:
+        # A look ahead also finds those that begin within another candidate.
+        found = F.regexp_extract_all(text, F.lit(f"{CARD_START}(?=({groups}){CARD_END})"), F.lit(1))
+        return F.filter(found, _valid_card)
+
+    def with_others(usual: Column) -> Column:
+        others = F.filter(valid(CARD_ALONE), lambda c: ~F.exists(usual, lambda u: F.contains(c, u)))
+        return F.array_distinct(F.concat(usual, others))
+
+    return _bound(F.concat(*(valid(groups) for groups in CARD_GROUPS)), with_others)
+
+
 def _card(value: Column, key: Column) -> Column:
     def checked(body: Column) -> Column:
         return F.concat(body, F.filter(F.split(F.lit("0123456789"), ""), lambda d: F.call_function("luhn_check", F.concat(body, d)))[0])
@@ -170,7 +214,7 @@ def kind_of(value: Column) -> Column:
     for name in ("ip", "ssn", "phone"):
         kind = kind.when(value.rlike(f"^{KINDS[name]}$"), name)
     kind = kind.when(_day(value).isNotNull(), "date")
-    return kind.when(F.call_function("luhn_check", _digits(value)), "card")
+    return kind.when(_valid_card(value), "card")
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -193,9 +237,12 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     NULL text stays NULL with zero values.  Other columns are ignored; repeated
     rows and NULL ids are treated row by row.
     """
-    some = F.coalesce(F.col("text").rlike("[0-9@]") & F.col("text").rlike(ANY), F.lit(False))
-    found = documents.select("doc_id", "text", F.when(some, F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("found"))
-    between = F.split("text", ANY, -1)
+    cards = F.when(F.col("text").rlike(KINDS["card"]), F.array_join(card_numbers(F.col("text")), "|"))
+    cards = F.coalesce(F.nullif(cards, F.lit("")), F.lit(NOTHING))
+    known = documents.select("doc_id", "text", F.replace(F.lit(ANY), F.lit(CARDS), cards).alias("any"))
+    some = F.coalesce(F.col("text").rlike("[0-9@]") & F.rlike("text", F.col("any")), F.lit(False))
+    found = known.select("doc_id", "text", "any", F.when(some, F.regexp_extract_all("text", F.col("any"), F.lit(0))).alias("found"))
+    between = F.split("text", F.col("any"), -1)
     # One more gap than values: the last gap is followed by nothing.
     joined = F.zip_with(between, F.transform("found", lambda v: pseudonym(v, key)), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     kinds = F.transform("found", kind_of)
