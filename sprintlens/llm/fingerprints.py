@@ -85,13 +85,21 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def fingerprint(text: Column, table: np.ndarray) -> Column:
-    """Hashes of a text's terms in each subset of the lexicon."""
+    """Hashes of a text's terms in each subset of the lexicon.
+
+    All terms count in a text that has none in the lexicon, such as one whose own
+    copies make its terms common.
+    """
     bits = F.lit(table)
-    known = F.filter(
-        _terms(text),
-        lambda t: F.getbit(F.get(bits, F.shiftright(t, 6).cast("int")), F.pmod(t, F.lit(64)).cast("int")) == 1,
-    )
-    return _hashes(F.array_sort(known))
+
+    def telling(terms: Column) -> Column:
+        known = F.filter(
+            terms,
+            lambda t: F.getbit(F.get(bits, F.shiftright(t, 6).cast("int")), F.pmod(t, F.lit(64)).cast("int")) == 1,
+        )
+        return _bound(known, lambda k: F.when(F.size(k) > 0, k).otherwise(terms))
+
+    return _hashes(F.array_sort(_bound(_terms(text), telling)))
 
 
 def likeness(a: Column, b: Column) -> Column:
