@@ -13,7 +13,8 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Mapping
+from bisect import bisect_right
+from collections.abc import Iterable, Mapping
 from math import log10
 
 import pandas as pd
@@ -36,6 +37,7 @@ CONTEXT = re.compile(
     re.ASCII | re.IGNORECASE,
 )
 CONTEXT_NAMES = ("pass", "pwd", "secret", "token", "credential", "key", "bearer")
+CLOSING = ".,;:)]}>"
 # Log10 of the guesses from which a value counts as a secret.
 HARD = 10.0
 
@@ -94,6 +96,17 @@ def guess_cost(value: str, words: Mapping[str, int]) -> float:
     return best[-1]
 
 
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``spans`` in order, with those that meet or overlap as one."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            start, last = merged.pop()
+            end = max(end, last)
+        merged.append((start, end))
+    return merged
+
+
 def find_spans(text: str, words: Mapping[str, int], hard: float = HARD) -> tuple[dict[str, list[tuple[int, int]]], float]:
     """Spans by kind, and the highest guess cost of a value after a name."""
     lowered = text.lower()
@@ -103,14 +116,19 @@ def find_spans(text: str, words: Mapping[str, int], hard: float = HARD) -> tuple
     if "AKIA" in text:
         found["access"] = [m.span() for m in ACCESS_ID.finditer(text) if len(m[0]) >= ACCESS_LENGTH]
     found["hex"] = [m.span() for m in HEX.finditer(text)]
-    known = [s for kind in found.values() for s in kind]
+    known = _merged(s for kind in found.values() for s in kind)
     highest = 0.0
     if any(n in lowered for n in CONTEXT_NAMES):
         for m in CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
             cost = guess_cost(m[m.lastindex], words)
             highest = max(highest, cost)
-            if cost >= hard and not any(a < end and start < b for a, b in known):
+            if cost < hard:
+                continue
+            # What closes a sentence or a list after a bare value isn't part of it.
+            needed = end if text[start - 1] in "\"'" else start + len(m[m.lastindex].rstrip(CLOSING))
+            before = bisect_right(known, start, key=lambda s: s[0])
+            if not before or known[before - 1][1] < needed:
                 found["guess"].append((start, end))
     return found, highest
 
@@ -123,8 +141,8 @@ def _listed(found: Mapping[str, list[tuple[int, int]]], kinds: tuple[str, ...])
 def find_secrets(documents: DataFrame, words: Mapping[str, int], hard: float = HARD) -> DataFrame:
     """One row per document: ``doc_id``; ``n_assign``, ``n_access`` and ``n_hex``;
     ``base_sha256``, the digest of those spans; ``spans``, all spans as
-    ``kind:start:end`` in code points; ``n_guess``, the spans found by guess cost
-    alone; and ``hardest``, the highest log10 of guesses in the text.
+    ``kind:start:end`` in code points; ``n_guess``, the values found by guess cost
+    that the other spans don't cover; and ``hardest``, the highest log10 of guesses in the text.
 
     NULL counts as empty, which has no spans.  Whole texts are read; repeated rows
     and NULL ids are treated row by row.
