@@ -30,10 +30,13 @@ ASSIGNED_LENGTH, ACCESS_LENGTH = 6, 20
 # Parts of the names that ASSIGNED looks for, to pass other texts by quickly.
 NAMES = ("passw", "secret", "token", "apikey", "api_key")
 
-# More names of credentials, and values with any characters.
+# More names of credentials, also with an ending such as _key, and values with any
+# characters.  Quoted ones reach to the closing quote on their line.
 CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private)[_-]?key)["']?\x20*[:=]\x20*"""
-    r"""(?:"([^"\s]{6,})"|'([^'\s]{6,})'|([^\s"']{6,}))|bearer\x20+([^\s"']{6,})""",
+    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?"""
+    r"""|(?:api|access|private|auth|encryption|signing|master|session|account|storage|shared)[_-]?key)"""
+    r"""(?:[_-]?(?:access|key|base|value|string|hash|text|secret|token|\d{1,4})){0,3}["']?\x20*[:=]\x20*"""
+    r"""(?:"([^"\r\n]{6,})"|'([^'\r\n]{6,})'|([^\s"']{6,}))|bearer\x20+([^\s"']{6,})""",
     re.ASCII | re.IGNORECASE,
 )
 CONTEXT_NAMES = ("pass", "pwd", "secret", "token", "credential", "key", "bearer")
