@@ -9,8 +9,8 @@ by parity bits, each over a block of the fingerprint.  A change of two bits turn
 at most two parities, so the variants lead to few tasks.  Only the fingerprint
 itself is sent, once to each of them, and its variants for that task are made
 there.  The number of tasks grows with the corpus, so that what one of them holds
-stays bounded, and it works through its variants in passes of bounded size.  All fingerprints around one variant are near each other,
-so each is linked to the least of them and no pairs within a group are listed.
+stays bounded, and it works through its variants in passes of bounded size.  Fingerprints around one variant are near each other,
+so each is linked to one of them and no pairs within a group are listed.
 """
 
 from __future__ import annotations
@@ -170,7 +170,10 @@ def near_links(values: np.ndarray, task: int, task_bits: int, max_bits: int) ->
         at = np.minimum(np.searchsorted(shared, variants[hits]), len(shared) - 1)
         right = shared[at] == variants[hits]
         group, near = at[right], values[np.concatenate(owners)[hits[right]]]
-        order = np.lexsort((near, group))
+        # For an odd distance, two members may both be too far from the variant to
+        # be near each other, but one within half the distance is near all others.
+        far = np.bitwise_count(near ^ variants[hits[right]]) > max_bits // 2
+        order = np.lexsort((near, far, group))
         group, near = group[order], near[order]
         first = near[np.searchsorted(group, group)]
         pairs = np.stack([first, near], 1)[first != near]
