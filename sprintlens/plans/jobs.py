@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlens.operators.components import bipartite_components
@@ -398,8 +398,8 @@ def approx_top_repos(spark: SparkSession, base_dir: str, sprint: Sprint = DEFAUL
     The counts are exact: a grouped count ships one row per repository and
     task, no more than a summary would, and reads the commits once."""
     counts = analysis(spark, base_dir, sprint).repo_commit_counts()
-    # One row per repository; the total over them needs no second scan.
-    share = counts.withColumn("total", F.sum("num_commits").over(Window.partitionBy()))
+    # The total reuses the shuffle of the counts, so it needs no second scan.
+    share = counts.crossJoin(F.broadcast(counts.agg(F.sum("num_commits").alias("total"))))
     hot = share.where(F.col("num_commits") >= 0.0075 * F.col("total")).select(
         "repo_name", F.col("num_commits").cast("double").alias("approx_commits")
     )

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from sprintlens.plans import jobs
 from sprintlens.plans.calendar import CalendarAnalysis
 from sprintlens.plans.inputs import load_inputs
 from sprintlens.plans.sprint import SprintAnalysis
@@ -82,3 +83,13 @@ def test_reports_on_the_normalised_table_prune_months(spark, data_root, tmp_path
         a = sorted(map(tuple, getattr(on_table, name)().collect()))
         b = sorted(map(tuple, getattr(on_raw, name)().collect()))
         assert a == b, name
+
+
+def test_hot_repositories_are_found_without_one_task_for_all(spark, data_root):
+    hot = jobs.approx_top_repos(spark, os.path.join(data_root, "sf0.001"))
+    assert "Window" not in plan(hot)
+    counts = {r.repo_name: r.num_commits for r in jobs.repo_commit_counts(spark, os.path.join(data_root, "sf0.001")).collect()}
+    want = {name: n for name, n in counts.items() if n >= 0.0075 * sum(counts.values())}
+    assert {r.repo_name: r.approx_commits for r in hot.collect()} == want
+    # After the run, the plan shows that the commits were read once.
+    assert "ReusedExchange" in plan(hot)
