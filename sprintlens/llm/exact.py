@@ -31,7 +31,7 @@ SPACES = r"[\x20\x09-\x0D]+"
 
 
 class CuckooFilter:
-    """Approximate set of 64-bit keys that can be deleted again.
+    """Approximate set of keys, 64 bits or longer, that can be deleted again.
 
     A key has a 16-bit mark and two possible buckets of four marks.  A key that
     was inserted is always found; another one is found by mistake about once in
@@ -111,6 +111,10 @@ class CuckooFilter:
             self._marks[self._slot(second, mark) if at is None else at] = 0
         return True
 
+    def holds(self, key: int) -> bool:
+        """Whether ``key`` is live, by the keys stored beside the marks."""
+        return key in self and key in self._keys
+
     def keys(self) -> Iterable[tuple[int, int]]:
         """Stored keys with their number of copies."""
         return self._keys.items()
@@ -203,13 +207,13 @@ def without_duplicates(documents: DataFrame) -> DataFrame:
 
 class DigestIndex:
     """Filters of a corpus's live digests, as a table of ``shard``, ``keys`` and
-    ``copies``, for loads that come and go.
+    ``copies``, for loads that come and go.  Keys are whole digests.
 
     ``change`` returns the next index; the caller writes ``table`` where it
-    likes.  Choose ``shards`` so that a shard holds some million digests.
+    likes.  ``live`` tells which documents of a load are in the corpus already.  Choose ``shards`` so that a shard holds some million digests.
     """
 
-    SCHEMA = "shard int, keys array<long>, copies array<int>"
+    SCHEMA = "shard int, keys array<binary>, copies array<int>"
 
     def __init__(self, table: DataFrame, shards: int) -> None:
         self.table, self.shards = table, shards
@@ -219,9 +223,9 @@ class DigestIndex:
         return cls(spark.createDataFrame([], cls.SCHEMA), shards)
 
     def _keys(self, documents: DataFrame, change: int) -> DataFrame:
-        key = _key(digest(F.col("text")))
-        counted = documents.select(key.alias("key")).groupBy("key").agg((F.count(F.lit(1)) * change).alias("change"))
-        return counted.withColumn("shard", F.pmod("key", F.lit(self.shards)).cast("int"))
+        sha = digest(F.col("text")).alias("key")
+        counted = documents.select(sha).groupBy("key").agg((F.count(F.lit(1)) * change).alias("change"))
+        return counted.withColumn("shard", F.pmod(_key(F.col("key")), F.lit(self.shards)).cast("int"))
 
     @staticmethod
     def _filter(held: pd.DataFrame) -> CuckooFilter:
@@ -229,7 +233,7 @@ class DigestIndex:
         for keys, copies in zip(held["keys"], held["copies"]):
             for key, n in zip(keys, copies):
                 for _ in range(n):
-                    live.insert(int(key))
+                    live.insert(int.from_bytes(key))
         return live
 
     def change(self, added: DataFrame | None = None, removed: DataFrame | None = None) -> DigestIndex:
@@ -244,11 +248,24 @@ class DigestIndex:
             live = load(held)
             for key, n in sorted(zip(changed["key"], changed["change"]), key=lambda c: -c[1]):
                 for _ in range(abs(n)):
-                    live.insert(int(key)) if n > 0 else live.delete(int(key))
+                    live.insert(int.from_bytes(key)) if n > 0 else live.delete(int.from_bytes(key))
             shard = (held if len(held) else changed)["shard"].iloc[0]
             keys, copies = zip(*live.keys()) if live.keys() else ((), ())
-            return pd.DataFrame({"shard": [shard], "keys": [list(keys)], "copies": [list(copies)]})
+            return pd.DataFrame({"shard": [shard], "keys": [[k.to_bytes(32) for k in keys]], "copies": [list(copies)]})
 
         both = changes[0] if len(changes) == 1 else changes[0].union(changes[1])
         merged = self.table.groupBy("shard").cogroup(both.groupBy("shard")).applyInPandas(apply, self.SCHEMA)
         return DigestIndex(merged, self.shards)
+
+    def live(self, documents: DataFrame) -> DataFrame:
+        """The rows of ``documents`` whose text is live, with all their columns."""
+        load = self._filter
+
+        def known(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+            live = load(held)
+            return pd.DataFrame({"key": [k for k in asked["key"] if live.holds(int.from_bytes(k))]})
+
+        asked = self._keys(documents, 1).groupBy("shard")
+        found = self.table.groupBy("shard").cogroup(asked).applyInPandas(known, "key binary")
+        rows = documents.select(F.struct("*").alias("row"), digest(F.col("text")).alias("key"))
+        return rows.join(found, "key", "left_semi").select("row.*")
