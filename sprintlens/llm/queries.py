@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sprintlens.llm import (
+    clusters,
+    divergence,
     exact,
     fingerprints,
     language,
@@ -15,6 +17,7 @@ from sprintlens.llm import (
     quality,
     secrets,
     simhash,
+    token_files,
 )
 from sprintlens.llm.tables import read_table
 
@@ -58,3 +61,15 @@ def compared_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def passage_removals(spark: SparkSession, base_dir: str) -> DataFrame:
     return passages.passage_removals(read_table(spark, base_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return divergence.source_divergence(read_table(spark, base_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clusters.cluster_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def tokenised_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return token_files.tokenised_documents(read_table(spark, base_dir, "documents"))
