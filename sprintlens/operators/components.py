@@ -6,9 +6,9 @@ small star links its lesser neighbours to the least of them.  Both keep every
 component connected, and the edges turn into one star per component around its
 least node after about log n rounds, however long its chains are.
 
-A node's least neighbour comes from a partially aggregated group-by and is
-joined back, so a node with very many neighbours is never gathered in one
-place.  Each round is written to the shared checkpoint folder.
+A node's least neighbour comes from a partially aggregated group-by.  It is joined
+back from a stage of its own, so that adaptive execution can split a node with very
+many neighbours over several tasks.  Each round is written to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,17 +16,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sprintlens.operators.skew import in_own_stage
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("b", "a")).toDF("a", "b")
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    least = in_own_stage(least, "a")
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """``edges`` run from the greater node ``a`` to the lesser ``b``."""
     least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    moved = edges.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = edges.join(in_own_stage(least, "a"), "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.union(least).distinct()
 
 
@@ -62,4 +65,4 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         F.col("node.name").alias(left), F.col("component.name").alias("component")
     )
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "component").select(left, "component", "component_size")
+    return labels.join(in_own_stage(sizes, "component"), "component").select(left, "component", "component_size")
