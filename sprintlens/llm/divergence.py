@@ -29,9 +29,9 @@ MIN_DOCUMENTS = 30
 SMOOTHING = 5
 WHOLE = 1_000_000_000
 TOP_TERMS = 50
-# Sources and terms of a block: a cell's table of shares takes about 16 MB.
+# Sources and terms of a block: a cell's table of shares takes about 2 MB.
 BLOCK_SOURCES = 64
-BLOCK_TERMS = 16_384
+BLOCK_TERMS = 2_048
 # Terms that a task counts before it sends them on, and bytes of text split at a time.
 HELD_TERMS = 300_000
 SLICE_BYTES = 4_000_000
