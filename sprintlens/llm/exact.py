@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sprintlens.llm.tables import stored
+from sprintlens.operators.skew import in_own_stage
 
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -179,7 +180,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
         .where("size > 1")
     )
     alone = F.col("size").isNull()
-    return rows.join(groups, "sha", "left").select(
+    return rows.join(in_own_stage(groups, "sha"), "sha", "left").select(
         "doc_id",
         F.when(alone, F.col("doc_id")).otherwise(F.col("first.id")).alias("keep_id"),
         F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),

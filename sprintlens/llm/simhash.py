@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from sprintlens.llm.tables import stored
 from sprintlens.operators.components import connected_components
+from sprintlens.operators.skew import in_own_stage
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -230,7 +231,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
         "component", F.coalesce("component", "fingerprint")
     )
     smallest = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
-    groups = labelled.join(smallest, "component").select("fingerprint", "component_id")
+    groups = labelled.join(in_own_stage(smallest, "component"), "component").select("fingerprint", "component_id")
     return rows.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
