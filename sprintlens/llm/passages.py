@@ -13,8 +13,10 @@ phrases, and only the dictionary of distinct phrases needs a closer look.
    strings, as at the ends of a copied passage.  Their suffixes of 50 bytes are
    dealt out and sorted in the same way.
 
-Each task sends a phrase for its own first document only, so a passage that most
-documents have is never gathered in one place.
+Each task remembers the phrases that it sent last and sends them for its own first
+document only, so few copies of a passage that most documents have come together.
+The number of groups that phrases are dealt to follows from the size of the corpus,
+so a group takes the same memory however large the corpus is.
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ TRIGGER = 8
 # NEAR bytes that begin so many bytes before the trigger.
 SHIFTS, NEAR = (0, 14, 28), 36
 BLOCK_BYTES = 1_500_000
+# Bytes of text for each group of phrases, and phrases that a task remembers.
+GROUP_BYTES = 16_000_000
+REMEMBERED = 1 << 20
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -119,6 +124,26 @@ def _repeats(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return found
 
 
+class Memory:
+    """The phrases that a task sent last, with their documents.  A later phrase takes
+    the place of an earlier one, which is then sent once more if it comes again."""
+
+    def __init__(self) -> None:
+        self._hashes = np.zeros(REMEMBERED, np.uint64)
+        self._ids = np.full(REMEMBERED, np.iinfo(np.int64).max)
+
+    def repeats(self, hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Which pieces were sent for a document with a smaller id."""
+        place = hashes % np.uint64(REMEMBERED)
+        return (self._hashes[place] == hashes) & (self._ids[place] < ids)
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray) -> None:
+        place = hashes % np.uint64(REMEMBERED)
+        # Of pieces with one place, the last in order is written to both tables.
+        last = len(place) - 1 - np.unique(place[::-1], return_index=True)[1]
+        self._hashes[place[last]], self._ids[place[last]] = hashes[last], ids[last]
+
+
 def _joined(ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Overlapping and touching stretches of a document as one."""
     if not len(ids):
@@ -133,28 +158,29 @@ def _joined(ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarra
     return np.stack([ids[at], starts[at], np.maximum.reduceat(stops, at)], 1)
 
 
-def _dealt(block: Block, owner, start, count, place, near: list[np.ndarray], tasks: int) -> pa.RecordBatch:
-    """Pieces by task.  What the block itself shows to be a repeat is done."""
+def _dealt(block: Block, owner, start, count, place, near: list[np.ndarray], tasks: int, sent: Memory) -> pa.RecordBatch:
+    """Pieces by group.  What this task alone shows to be a repeat is done."""
     ids, start_in = block.ids[owner], start - block.begins[owner]
     hashes = block.hashes(start, count + LENGTH - 1)
-    done = _repeats(hashes, ids)
+    done = _repeats(hashes, ids) | sent.repeats(hashes, ids)
+    sent.add(hashes[~done], ids[~done])
     finished = _joined(ids[done], start_in[done], (start_in + count)[done] + LENGTH - 1)
     kept = np.flatnonzero(~done)
     task = (place[kept] % np.uint64(tasks)).astype(np.int32)
     order = np.argsort(task, kind="stable")
     kept, task = kept[order], task[order]
-    cuts = np.searchsorted(task, np.arange(tasks + 1)).tolist()
+    numbers, cuts = np.unique(task, return_index=True)
+    if not len(numbers):
+        numbers, cuts = np.array([int(ids[0]) % tasks if len(ids) else 0], np.int32), np.array([0])
     columns = [hashes, *near, ids, start_in, count]
     rows: list[list] = [[] for _ in range(len(columns) + 2)]
-    for number, (a, b) in enumerate(zip(cuts, cuts[1:])):
-        last = finished[number::tasks]
-        if b > a or len(last):
-            rows[0].append(number)
-            for row, column, kind in zip(rows[1:], columns, KINDS.values()):
-                own = column[kept[a:b]]
-                # Ids are sent as steps, mostly zero, which the shuffle compresses.
-                row.append((np.diff(own, prepend=0) if column is ids else own).astype(kind).tobytes())
-            rows[-1].append(last.astype("<i8").tobytes())
+    for i, (number, a, b) in enumerate(zip(numbers.tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(kept)])):
+        rows[0].append(number)
+        for row, column, kind in zip(rows[1:], columns, KINDS.values()):
+            own = column[kept[a:b]]
+            # Ids are sent as steps, mostly zero, which the shuffle compresses.
+            row.append((np.diff(own, prepend=0) if column is ids else own).astype(kind).tobytes())
+        rows[-1].append(finished[i :: len(numbers)].astype("<i8").tobytes())
     return pa.RecordBatch.from_arrays(
         [pa.array(rows[0], pa.int32()), *(pa.array(r, pa.binary()) for r in rows[1:])],
         names=[c.split()[0] for c in PIECES.split(", ")],
@@ -205,7 +231,7 @@ def repeated_stretches(documents: DataFrame, tasks: int) -> DataFrame:
     Stretches of a document may overlap."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((i.as_py(), t.as_py()) for i, t in _rows(batches))
+        rows, sent = ((i.as_py(), t.as_py()) for i, t in _rows(batches)), Memory()
         for block, _ in _blocks(rows):
             owner, start, count, trigger = block.phrases()
             begin, end = block.begins[owner], (block.begins + block.sizes)[owner]
@@ -215,10 +241,10 @@ def repeated_stretches(documents: DataFrame, tasks: int) -> DataFrame:
                 inside = (at >= begin) & (at + NEAR <= end)
                 hashes = block.hashes(np.where(inside, at, 0), NEAR) >> np.uint64(32)
                 near.append(np.where(inside, hashes, np.uint64(0)))
-            yield _dealt(block, owner, start, count, block.hashes(trigger, TRIGGER), near, tasks)
+            yield _dealt(block, owner, start, count, block.hashes(trigger, TRIGGER), near, tasks, sent)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((i.as_py(), t.as_py(), p.as_py()) for i, t, p in _rows(batches))
+        rows, sent = ((i.as_py(), t.as_py(), p.as_py()) for i, t, p in _rows(batches)), Memory()
         for block, phrases in _blocks(rows):
             owner = np.repeat(np.arange(len(phrases)), [len(p[0]) for p in phrases])
             bounds = np.array([(x["start"], x["stop"]) for p in phrases for x in p[0]], np.int64)
@@ -227,10 +253,10 @@ def repeated_stretches(documents: DataFrame, tasks: int) -> DataFrame:
             start = first + np.arange(size.sum()) + block.begins[owner]
             nothing = np.zeros(len(start), np.uint32)
             place = block.hashes(start, LENGTH) >> np.uint64(20)
-            yield _dealt(block, owner, start, np.ones(len(start), np.int64), place, [nothing] * len(SHIFTS), tasks)
+            yield _dealt(block, owner, start, np.ones(len(start), np.int64), place, [nothing] * len(SHIFTS), tasks, sent)
 
     found = stored(
-        documents.select("doc_id", "text").mapInArrow(parse, PIECES).groupBy("task").applyInPandas(_sorted_out, FOUND),
+        documents.select("doc_id", "text").mapInArrow(parse, PIECES).repartition(tasks, "task").groupBy("task").applyInPandas(_sorted_out, FOUND),
         "phrases",
     )
     phrases = found.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("phrases"))
@@ -238,6 +264,7 @@ def repeated_stretches(documents: DataFrame, tasks: int) -> DataFrame:
         documents.select("doc_id", "text")
         .join(phrases, "doc_id")
         .mapInArrow(suffixes, PIECES)
+        .repartition(tasks, "task")
         .groupBy("task")
         .applyInPandas(_sorted_out, FOUND)
     )
@@ -253,10 +280,12 @@ def deduplicated_passages(documents: DataFrame, tasks: int | None = None) -> Dat
     get the same result.  A row with a NULL id is compared with nothing.  NULL
     texts count as empty.  Other columns are ignored, and an empty table gives no
     rows.  ``tasks`` is the number of groups that phrases are dealt to, by
-    default the session's shuffle partitions; it grows with the corpus.
+    default one for each 16 MB of text and the session's shuffle partitions at least.
     """
-    tasks = tasks or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     documents = documents.select("doc_id", "text")
+    if tasks is None:
+        size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        tasks = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // GROUP_BYTES))
     if documents.schema["doc_id"].dataType != LongType():
         documents = documents.withColumn("doc_id", F.col("doc_id").cast("long"))
     # Both joins read the same rows with an id, so that texts are shuffled once.
