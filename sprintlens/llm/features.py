@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Characters worked on at a time, unless one text is longer.
@@ -20,6 +20,16 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % FOLDS == 0
 
 
+def within_budget(rows: DataFrame, label: str, budget: int) -> DataFrame:
+    """For each value of ``label``, the rows of least ``place`` whose ``features``
+    take ``budget`` bytes together.  Meant for samples: one task adds up a label's sizes."""
+    held = F.sum("bytes").over(Window.partitionBy(label).orderBy("place"))
+    sizes = rows.select(label, "place", F.length("features").cast("long").alias("bytes")).withColumn("held", held)
+    last = sizes.where(F.col("held") <= budget).groupBy(label).agg(F.max("place").alias("last"))
+    # One row for each label.
+    return rows.join(F.broadcast(last), label).where("place <= last").drop("last")
+
+
 def blocks(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Code points of consecutive texts, each followed by ``PAD`` zeros, with
     the texts' starts and lengths."""

@@ -21,13 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sprintlens.llm.features import blocks, grams, held_out
+from sprintlens.llm.features import blocks, grams, held_out, within_budget
+from sprintlens.llm.tables import stored
 
 BITS = 16
 SIZES = (1, 2, 3)
-# Training documents for each language, and the longest that is used.
+# Training documents for each language, bytes of the features of all of them, and
+# languages, the most frequent ones.  A text of any length takes 0.4 MB at most.
 PER_LANGUAGE = 1500
-LONGEST = 50_000
+TRAINING_BYTES = 100_000_000
+LANGUAGES = 200
 UNKNOWN = "und"
 
 
@@ -124,20 +127,27 @@ def _follow_leader(
     return weights(drift, squares)
 
 
-def train_languages(documents: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
+def train_languages(
+    documents: DataFrame, per_language: int = PER_LANGUAGE, training_bytes: int = TRAINING_BYTES, most: int = LANGUAGES
+) -> LanguageModel:
     """Learns from ``text`` and ``lang`` of the rows that have a language.
-    ``doc_id`` only spreads the choice of rows, so that copies are chosen one by one."""
+    ``doc_id`` only spreads the choice of rows, so that copies are chosen one by one.
+
+    Whole texts are used.  The driver's memory is bounded by the parameters: about
+    ``per_language`` documents of each language, fewer if the features of all exceed
+    ``training_bytes``, and the ``most`` frequent languages."""
     labelled = documents.where("lang is not null").select("doc_id", "text", "lang")
     counts, total = document_counts(labelled)
     rarity = np.log((total + 1) / (counts + 1)) + 1
-    known = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    frequent = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "lang").limit(most)
+    known = {r["lang"]: r["n"] for r in frequent.collect()}
     if not known:
         return LanguageModel([UNKNOWN], np.zeros((1, 1 << BITS), np.float32), 1.0)
 
     # A hash picks about as many documents of each language, without a sort.
     share = F.create_map(*(F.lit(v) for k, n in sorted(known.items()) for v in (k, min(1.0, per_language / n))))
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = labelled.where((chance < share[F.col("lang")]) & (F.length("text") <= LONGEST))
+    sample = labelled.withColumn("place", chance).where(F.col("place") < share[F.col("lang")])
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,13 +159,20 @@ def train_languages(documents: DataFrame, per_language: int = PER_LANGUAGE) -> L
                     index.append(found.astype("<u2").tobytes())
                     values.append((times / max(n, 1)).astype("<f4").tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1), pa.array(index, pa.binary()), pa.array(values, pa.binary())], names=["lang", "i", "v"]
+                [batch.column(1), batch.column(2), pa.array(index, pa.binary()), pa.array(values, pa.binary())],
+                names=["lang", "place", "i", "features"],
             )
 
-    got = sample.select("text", "lang").mapInArrow(profile, "lang string, i binary, v binary").toPandas().sort_values(["lang", "i", "v"])
+    profiled = stored(
+        sample.select("text", "lang", "place").mapInArrow(profile, "lang string, place double, i binary, features binary"),
+        "language-features",
+    )
+    # The indices take half as many bytes again as the values.
+    chosen = within_budget(profiled, "lang", training_bytes * 2 // 3 // len(known))
+    got = chosen.toPandas().sort_values(["lang", "i", "features"])
     languages = sorted(known)
     rows = []
-    for i, v in zip(got["i"], got["v"]):
+    for i, v in zip(got["i"], got["features"]):
         index = np.frombuffer(i, "<u2").astype(np.int64)
         rows.append((index, np.frombuffer(v, "<f4") * rarity[index]))
     labels = got["lang"].map({k: n for n, k in enumerate(languages)}).to_numpy()

@@ -19,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sprintlens.llm.features import blocks, grams, held_out, word_forms
+from sprintlens.llm.features import blocks, grams, held_out, within_budget, word_forms
+from sprintlens.llm.tables import stored
 
 BITS = 18
-# Training documents for each label, and the longest that is used.
+# Training documents for each label, and bytes of their features.  A text of any
+# length takes 1 MB at most.
 PER_LABEL = 3000
-LONGEST = 50_000
+BYTES_PER_LABEL = 50_000_000
 THRESHOLD = 0.3
 
 
@@ -117,28 +119,35 @@ def _calibrate(model: QualityModel, rows: list[np.ndarray], good: np.ndarray) ->
     model.slope, model.shift = map(float, curve)
 
 
-def train_quality(documents: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> QualityModel:
-    """Learns from the texts of labelled documents, at most ``per_label`` for
-    each of the labels 0 and 1.  Without both labels every text scores 0.5."""
+def train_quality(
+    documents: DataFrame, labels: DataFrame, per_label: int = PER_LABEL, bytes_per_label: int = BYTES_PER_LABEL
+) -> QualityModel:
+    """Learns from whole texts of labelled documents.  For each of the labels 0 and
+    1 it takes ``per_label`` documents at most, and fewer if their features exceed
+    ``bytes_per_label``, which bounds the memory of the driver.  Of texts that share
+    an id, the first in order is used.  Without both labels every text scores 0.5."""
     known = labels.where("doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
     # Each task keeps its first rows by a hash, however many a label has.
     some = [known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for q in (0, 1)]
     chosen = some[0].union(some[1])
     # At most 2 * per_label rows of two numbers.
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = sample.groupBy("quality", "doc_id").agg(F.min("text").alias("text"))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.sort(f).astype("<u4").tobytes() for f in indicators(batch.column(0).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.binary())], names=["quality", "features"])
-
-    rows = (
-        sample.where(F.length("text") <= LONGEST)
-        .select("text", "quality")
-        .mapInArrow(profile, "quality int, features binary")
-        .toPandas()
-        .sort_values(["features", "quality"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(1), batch.column(2), pa.array(found, pa.binary())], names=["quality", "place", "features"]
+            )
+
+    profiled = stored(
+        sample.select("text", "quality", F.xxhash64("doc_id").alias("place")).mapInArrow(
+            profile, "quality int, place long, features binary"
+        ),
+        "quality-features",
     )
+    rows = within_budget(profiled, "quality", bytes_per_label).toPandas().sort_values(["features", "quality"])
     good = rows["quality"].to_numpy() == 1
     features = [np.frombuffer(f, "<u4").astype(np.int64) for f in rows["features"]]
     model = QualityModel(np.zeros(1 << BITS, np.float32), np.zeros(1 << BITS, np.float32))
