@@ -105,22 +105,19 @@ def deadline_days(valid: DataFrame) -> DataFrame:
     )
 
 
-def with_passed_deadlines(rows: DataFrame, valid: DataFrame) -> DataFrame:
+def with_passed_deadlines(rows: DataFrame, valid: DataFrame, keep_early: bool = False) -> DataFrame:
     """Rows with ``passed``, the number of distinct deadlines at or before their
-    ``commit_date``; rows before every deadline are dropped.
+    ``commit_date``; rows before every deadline are dropped unless ``keep_early``.
 
     An equi-join on the UTC day: a row is compared only with deadlines on its
     own day.  All days after the last deadline count as the one after it."""
     last = valid.agg(F.date_add(F.max(utc_day("deadline_ts")), 1).alias("day")).first()["day"]
     day = F.least(utc_day("commit_date"), F.lit(last).cast("date"))
     on_day = F.size(F.filter("deadlines", lambda d: d <= F.col("commit_date")))
-    return (
-        rows.withColumn("day", day)
-        .join(deadline_days(valid), "day")
-        .withColumn("passed", F.col("before") + on_day)
-        .where("passed > 0")
-        .drop("day", "before", "deadlines")
-    )
+    passed = F.coalesce(F.col("before") + on_day, F.lit(0))
+    found = rows.withColumn("day", day).join(deadline_days(valid), "day", "left" if keep_early else "inner")
+    found = found.withColumn("passed", passed).drop("day", "before", "deadlines")
+    return found if keep_early else found.where("passed > 0")
 
 
 def deadline_rank(valid: DataFrame) -> DataFrame:

@@ -44,24 +44,28 @@ class CalendarAnalysis:
     def scoped(self) -> DataFrame:
         return sc.scoped(self.commits, self.scope)
 
-    def _timed(self) -> DataFrame:
+    def scoped_any_date(self) -> DataFrame:
+        """Scoped rows as they came, without a parsed time."""
+        return sc.scoped(self.rows, self.scope)
+
+    def timed(self) -> DataFrame:
         return self.scoped().where(F.col("commit_date").isNotNull()).select(*COMMIT_COLUMNS)
 
     def on_time_by_sprint(self) -> DataFrame:
         """(sprint_id, commit columns, start_ts, deadline_ts) for every on-time row."""
-        return cal.rows_in_windows(self._timed(), self.valid(), include_deadline=True)
+        return cal.rows_in_windows(self.timed(), self.valid(), include_deadline=True)
 
-    def _active_pairs(self) -> DataFrame:
-        rows = cal.rows_in_windows(self._timed().select("author", "commit_date"), self.valid(), include_deadline=False)
+    def active_pairs(self) -> DataFrame:
+        rows = cal.rows_in_windows(self.timed().select("author", "commit_date"), self.valid(), include_deadline=False)
         return rows.select("sprint_id", "author").distinct()
 
     def _pair_last(self) -> DataFrame:
         """(author, repo_name, last_commit): the latest scoped commit of each
         author in each repository.  Absence and the late repositories of a
         sprint only depend on these maxima, so both reuse this one shuffle."""
-        return self._timed().groupBy("author", "repo_name").agg(F.max("commit_date").alias("last_commit"))
+        return self.timed().groupBy("author", "repo_name").agg(F.max("commit_date").alias("last_commit"))
 
-    def _absent(self) -> DataFrame:
+    def absences(self) -> DataFrame:
         """(sprint_id, author, deadline_ts): people with a scoped commit at or
         after the sprint's deadline and none inside ``[S, E)``."""
         last = self._pair_last().groupBy("author").agg(F.max("last_commit").alias("last_commit"))
@@ -72,16 +76,16 @@ class CalendarAnalysis:
             )
 
         candidates = cal.per_calendar_chunk(self.valid(), build)
-        return candidates.join(self._active_pairs(), ["sprint_id", "author"], "left_anti")
+        return candidates.join(self.active_pairs(), ["sprint_id", "author"], "left_anti")
 
     def _late(self) -> DataFrame:
         """Late rows per sprint.  Rows are first cut to the people absent in
         some sprint (a semi join on distinct authors, small enough to
         broadcast in practice), and only those meet the per-sprint pairs."""
-        absent = checked_broadcast(self._absent())
+        absent = checked_broadcast(self.absences())
         people = checked_broadcast(absent.select("author").distinct())
         return (
-            self._timed()
+            self.timed()
             .join(people, "author", "left_semi")
             .join(absent, "author")
             .where(F.col("commit_date") >= F.col("deadline_ts"))
@@ -91,7 +95,7 @@ class CalendarAnalysis:
     def _late_repos(self) -> DataFrame:
         """Late commits per sprint and repository, summed from counts per author
         and repository instead of commit rows."""
-        absent = self._absent().join(self._ranked(), "sprint_id")
+        absent = self.absences().join(self._ranked(), "sprint_id")
         return (
             self._counts_by_passed("author", "repo_name")
             .join(absent, "author")
@@ -106,7 +110,7 @@ class CalendarAnalysis:
         after the deadline.  Works on the maxima, not on the commit rows."""
         return (
             self._pair_last()
-            .join(self._absent(), "author")
+            .join(self.absences(), "author")
             .where(F.col("last_commit") >= F.col("deadline_ts"))
             .select("sprint_id", "repo_name")
             .distinct()
@@ -128,6 +132,10 @@ class CalendarAnalysis:
             "sprint_id", "repo_name", "commit_date", "author", "message"
         )
 
+    def latest_commit_per_repo_author_by_sprint(self) -> DataFrame:
+        keys = ["sprint_id", "repo_name", "author"]
+        return rows_at_group_max(self.on_time_by_sprint(), keys, "commit_date").select("sprint_id", *COMMIT_COLUMNS)
+
     def top_repos_by_sprint(self, k: int = 10) -> DataFrame:
         counts = count_by(self.on_time_by_sprint(), ["sprint_id", "repo_name"])
         return (
@@ -145,7 +153,7 @@ class CalendarAnalysis:
         )
 
     def absent_authors_by_sprint(self) -> DataFrame:
-        return self._absent().select("sprint_id", "author").orderBy("sprint_id", "author")
+        return self.absences().select("sprint_id", "author").orderBy("sprint_id", "author")
 
     def late_commits_by_sprint(self) -> DataFrame:
         return sort_output(self._late(), "sprint_id", F.col("commit_date").desc(), "author", "repo_name", "message")
@@ -159,6 +167,15 @@ class CalendarAnalysis:
             .orderBy("sprint_id", "repo_name")
         )
 
+    def late_repo_set_by_sprint(self) -> DataFrame:
+        """Repositories that received late commits, without counts."""
+        return self._late_repo_set()
+
+    def late_repo_collaborators_by_sprint(self) -> DataFrame:
+        """Everybody who ever committed to a sprint's late repositories."""
+        pairs = sc.scoped(self.rows, self.scope).select("repo_name", "author").distinct()
+        return self._late_repo_set().join(pairs, "repo_name").select("sprint_id", "repo_name", "author")
+
     def repo_rosters_by_sprint(self) -> DataFrame:
         return (
             self._late_repo_set()
@@ -169,7 +186,7 @@ class CalendarAnalysis:
 
     def absence_counts(self) -> DataFrame:
         return (
-            self._absent()
+            self.absences()
             .groupBy("author")
             .agg(
                 F.count(F.lit(1)).alias("num_absent_sprints"),
@@ -183,7 +200,7 @@ class CalendarAnalysis:
         latest = rows_at_group_max(self.on_time_by_sprint(), ["sprint_id", "repo_name"], "commit_date")
         tagged = (
             latest.select("sprint_id", F.lit(0).alias("kind"))
-            .unionByName(self._absent().select("sprint_id", F.lit(1).alias("kind")))
+            .unionByName(self.absences().select("sprint_id", F.lit(1).alias("kind")))
             .unionByName(self._late_repo_set().select("sprint_id", F.lit(2).alias("kind")))
         )
         kind = F.col("kind")
@@ -219,7 +236,7 @@ class CalendarAnalysis:
     def _counts_by_passed(self, *keys: str) -> DataFrame:
         """Scoped rows per ``keys`` and number of deadlines passed, which is all
         that lateness depends on."""
-        rows = cal.with_passed_deadlines(self._timed().select(*keys, "commit_date"), self.valid())
+        rows = cal.with_passed_deadlines(self.timed().select(*keys, "commit_date"), self.valid())
         return rows.groupBy(*keys, "passed").agg(F.count(F.lit(1)).alias("n"))
 
     def _ranked(self) -> DataFrame:
@@ -300,8 +317,8 @@ class CalendarAnalysis:
         follows = (F.col("later.start_ts") >= F.col("deadline_ts")) & (F.col("later.id") != F.col("sprint_id"))
         # Both sides are the calendar.
         calendar = valid.join(later, follows, "left").groupBy("sprint_id").agg(F.min("later")["id"].alias("next_sprint_id"))
-        active = self._active_pairs().select(F.col("sprint_id").alias("next_sprint_id"), "author", F.lit(1).alias("back"))
-        people = self._absent().select("sprint_id", "author").join(calendar, "sprint_id")
+        active = self.active_pairs().select(F.col("sprint_id").alias("next_sprint_id"), "author", F.lit(1).alias("back"))
+        people = self.absences().select("sprint_id", "author").join(calendar, "sprint_id")
         counts = people.join(active, ["next_sprint_id", "author"], "left").groupBy("sprint_id").agg(
             F.count(F.lit(1)).alias("num_absent"), F.count("back").alias("num_returned")
         )
@@ -324,7 +341,7 @@ class CalendarAnalysis:
         Commits are first reduced to the latest of each repository between two
         neighbouring bounds, which is all that a sprint's test depends on."""
         t = F.col("commit_date")
-        daily = self._timed().groupBy("repo_name", utc_day("commit_date").alias("day")).agg(F.max(t).alias("last"))
+        daily = self.timed().groupBy("repo_name", utc_day("commit_date").alias("day")).agg(F.max(t).alias("last"))
 
         def build(valid: DataFrame) -> DataFrame:
             before = F.col("day") < utc_day("start_ts")
@@ -334,7 +351,7 @@ class CalendarAnalysis:
         # On a sprint's first day the exact time decides.
         starts = self.valid().select("sprint_id", "start_ts", utc_day("start_ts").alias("day"))
         same_day = (
-            self._timed()
+            self.timed()
             .select("repo_name", "commit_date", utc_day("commit_date").alias("day"))
             .join(starts, "day")
             .where(t < F.col("start_ts"))
@@ -349,7 +366,7 @@ class CalendarAnalysis:
         """Scoped rows made exactly at a sprint's deadline second: equi-join
         on the instant."""
         deadlines = self.valid().select("sprint_id", F.col("deadline_ts").alias("commit_date"))
-        rows = self._timed().join(deadlines, "commit_date").select("sprint_id", *COMMIT_COLUMNS)
+        rows = self.timed().join(deadlines, "commit_date").select("sprint_id", *COMMIT_COLUMNS)
         return sort_output(rows, "sprint_id", "repo_name", "author", "message")
 
     def approx_active_authors_by_sprint(self, rsd: float | None = None) -> DataFrame:
@@ -363,7 +380,7 @@ class CalendarAnalysis:
         is never off.  Give ``rsd`` to use HyperLogLog++ instead, for
         calendars whose sprints hold far more distinct people than tasks.
         """
-        rows = cal.rows_in_windows(self._timed().select("author", "commit_date"), self.valid(), include_deadline=False)
+        rows = cal.rows_in_windows(self.timed().select("author", "commit_date"), self.valid(), include_deadline=False)
         if rsd is None:
             est = rows.select("sprint_id", "author").distinct().groupBy("sprint_id").agg(
                 F.count(F.lit(1)).alias("approx_active")

@@ -9,6 +9,7 @@ The sprint defaults to 2025-03-05 00:00:00 .. 2025-03-15 04:59:59 UTC.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from sprintlens.operators.components import bipartite_components
 from sprintlens.params import DEFAULT_SPRINT, Sprint
 from sprintlens.plans.calendar import CalendarAnalysis
 from sprintlens.plans.inputs import load_inputs
-from sprintlens.plans import ingest, quality, risk, runs
+from sprintlens.plans import calendar_run, delays, ingest, people, quality, risk, runs
 from sprintlens.plans.sprint import SprintAnalysis
 from sprintlens.session import configure, work_dir
+from sprintlens.sources.commit_table import CommitTable
 from sprintlens.sources.tables import read_table, table_path
 from sprintlens.streaming import ingest as stream_ingest
 from sprintlens.streaming.reports import LiveSprintReports
@@ -220,6 +222,31 @@ def approx_active_authors_by_sprint(spark: SparkSession, base_dir: str) -> DataF
     return calendar_analysis(spark, base_dir).approx_active_authors_by_sprint()
 
 
+# ---- people and teams over the calendar ----------------------------------------
+def team_contributions_by_sprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    return people.team_contributions_by_sprint(calendar_analysis(spark, base_dir))
+
+
+def dropped_out_authors(spark: SparkSession, base_dir: str, as_of: datetime | None = None) -> DataFrame:
+    return people.dropped_out_authors(calendar_analysis(spark, base_dir), as_of)
+
+
+def mistaken_absences_by_sprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    return people.mistaken_absences_by_sprint(calendar_analysis(spark, base_dir))
+
+
+def work_sessions_by_author(spark: SparkSession, base_dir: str, max_gap: timedelta = people.MAX_GAP) -> DataFrame:
+    inputs = load_inputs(spark, base_dir)
+    return people.work_sessions_by_author(inputs.commits, inputs.scope, max_gap)
+
+
+def late_delay_percentiles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a summary of each sprint's delays in ``out_dir`` and answer from them."""
+    path = os.path.join(out_dir or work_dir(spark, "delay-summaries"), "delays")
+    delays.write_delay_summaries(calendar_analysis(spark, base_dir), path)
+    return delays.late_delay_percentiles(spark, path)
+
+
 # ---- data quality ------------------------------------------------------------
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
@@ -327,6 +354,16 @@ def sprint_report_by_id(
     )
 
 
+def calendar_report_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the stored commit table ``<out_dir>/commits`` and every sprint's reports
+    in ``<out_dir>/reports`` up to date."""
+    inputs = load_inputs(spark, base_dir)
+    out = out_dir or work_dir(spark, "calendar-reports")
+    table = CommitTable(spark, os.path.join(out, "commits"))
+    table.update(table_path(base_dir, "commits"))
+    return calendar_run.run_calendar_reports(table, inputs.sprints, inputs.scope, os.path.join(out, "reports"))
+
+
 def on_time_report(
     spark: SparkSession, base_dir: str, sprint: Sprint = DEFAULT_SPRINT, out_dir: str | None = None
 ) -> DataFrame:

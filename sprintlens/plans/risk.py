@@ -49,7 +49,7 @@ def absence_risk_scores(
     def build(sprints: DataFrame) -> DataFrame:
         return first.join(sprints, F.col("first_commit") < F.col("deadline_ts")).select("sprint_id", "author")
 
-    active = cal._active_pairs().withColumn("active", F.lit(True))
+    active = cal.active_pairs().withColumn("active", F.lit(True))
     participated = (
         per_calendar_chunk(valid, build)
         .join(active, ["sprint_id", "author"], "left")

@@ -54,9 +54,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def read_commits(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw commits (four text columns) from a Parquet file or folder."""
-    return spark.read.schema(COMMITS_SCHEMA).parquet(path)
+def read_commits(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read raw commits (four text columns) from Parquet files or folders."""
+    return spark.read.schema(COMMITS_SCHEMA).parquet(*paths)
 
 
 def read_sprints(spark: SparkSession, path: str) -> DataFrame:

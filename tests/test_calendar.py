@@ -78,7 +78,7 @@ def test_invalid_zone_and_cutoff(spark):
 
 def test_active_author_estimates_stay_within_three_percent(tables):
     cal = CalendarAnalysis(tables.commits, tables.sprints, tables.scope)
-    exact = {r.sprint_id: r["count"] for r in cal._active_pairs().groupBy("sprint_id").count().collect()}
+    exact = {r.sprint_id: r["count"] for r in cal.active_pairs().groupBy("sprint_id").count().collect()}
     for rsd in (None, 0.005):
         for r in cal.approx_active_authors_by_sprint(rsd).collect():
             truth = exact.get(r.sprint_id, 0)
