@@ -9,7 +9,7 @@ The sprint defaults to 2025-03-05 00:00:00 .. 2025-03-15 04:59:59 UTC.
 from __future__ import annotations
 
 import os
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from sprintlens.session import configure, work_dir
 from sprintlens.sources.commit_table import CommitTable
 from sprintlens.sources.tables import read_table, table_path
 from sprintlens.streaming import ingest as stream_ingest
+from sprintlens.streaming.alerts import AbsenceAlerts
 from sprintlens.streaming.reports import LiveSprintReports
 
 
@@ -409,6 +410,19 @@ def sprint_summary_stream(spark: SparkSession, base_dir: str, out_dir: str | Non
     return _live(spark, base_dir, ("author_status", "after_rows", "latest_candidates"), out_dir).sprint_summary()
 
 
+def absence_alerts_stream(
+    spark: SparkSession, base_dir: str, as_of: datetime | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Who was silent in each sprint whose deadline is not after ``as_of``; without it,
+    every sprint counts as over."""
+    inputs = load_inputs(spark, base_dir)
+    over = as_of or datetime.max.replace(tzinfo=timezone.utc)
+    out = out_dir or work_dir(spark, "absence-alerts")
+    live = AbsenceAlerts(spark, _commit_files(base_dir), out, inputs.sprints, inputs.scope, over)
+    live.run_available()
+    return live.alerts()
+
+
 # ---- approximate and graph views ---------------------------------------------
 def approx_repo_author_counts(spark: SparkSession, base_dir: str, rsd: float | None = None) -> DataFrame:
     """Distinct collaborators per scoped repository.
