@@ -7,6 +7,9 @@ get equal pseudonyms in every document, different values different ones, and
 only the key leads back.  Pseudonyms are valid too: a card number keeps a right
 check digit and a date stays a date.
 
+Not covered are telephone numbers in other groups than 3-3-4 digits, such as +44 20
+7946 0958, and IPv6 addresses: they stay in the text.
+
 All of it is built from SQL functions.
 """
 
@@ -19,19 +22,23 @@ ROUNDS = 8
 START = r"(?<![\p{L}\p{N}_.+@-])"
 END = r"(?![\p{L}\p{N}_@]|[.-]\p{N})"
 KINDS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "ip": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)",
     "date": r"(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})",
     "ssn": r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}",
     "card": r"\d(?:[ -]?\d){12,18}",
     "phone": r"(?:\+?\d{1,3}[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
 }
-DATE_FORMATS = {
-    r"^\d{4}-": "yyyy-MM-dd",
-    r"^\d{4}/": "yyyy/MM/dd",
-    r"^\d\d/": "dd/MM/yyyy",
-    r"^\d\d\.": "dd.MM.yyyy",
-}
+# A date keeps the first of these forms that makes it a day.
+DATE_FORMATS = (
+    (r"^\d{4}-", "yyyy-MM-dd"),
+    (r"^\d{4}/", "yyyy/MM/dd"),
+    (r"^\d\d/", "dd/MM/yyyy"),
+    (r"^\d\d/", "MM/dd/yyyy"),
+    (r"^\d\d\.", "dd.MM.yyyy"),
+)
+# An invalid social security number is moved on; one in nine is, so this suffices.
+MOST_MOVES = 40
 # First day of a span of 65,536 days, which ends in 2099.
 FIRST_DAY = "1920-01-01"
 # Card numbers may stand in a row with other numbers.  Grouped ones are looked for
@@ -191,20 +198,27 @@ def _other_day(day: Column, form: str, key: Column) -> Column:
     return F.date_format(_bound(moved, lambda m: F.date_add(first, n - place + m[0] * 256 + m[1])), form)
 
 
+def _day_in(value: Column, shape: str, form: str) -> Column:
+    return F.when(value.rlike(shape), F.try_to_timestamp(value, F.lit(form)).cast("date"))
+
+
 def _day(value: Column) -> Column:
     """The day that ``value`` names, or NULL if there is no such day."""
-    return F.coalesce(
-        *(
-            F.when(value.rlike(shape), F.try_to_timestamp(value, F.lit(form)).cast("date"))
-            for shape, form in DATE_FORMATS.items()
-        )
-    )
+    return F.coalesce(*(_day_in(value, *how) for how in DATE_FORMATS))
 
 
 def _date(value: Column, key: Column) -> Column:
     """Another day of the same 65,536, in the same format."""
-    return F.coalesce(
-        *(F.when(value.rlike(shape), _other_day(_day(value), form, key)) for shape, form in DATE_FORMATS.items())
+    return F.coalesce(*(_other_day(_day_in(value, *how), how[1], key) for how in DATE_FORMATS))
+
+
+def _ssn(value: Column, key: Column) -> Column:
+    """Moved until it is valid, which keeps different numbers apart."""
+    valid = f"^{KINDS['ssn']}$"
+    return F.aggregate(
+        F.sequence(F.lit(1), F.lit(MOST_MOVES)),
+        _phone(value, key),
+        lambda moved, _: F.when(moved.rlike(valid), moved).otherwise(_phone(moved, key)),
     )
 
 
@@ -219,7 +233,7 @@ def kind_of(value: Column) -> Column:
 
 def pseudonym(value: Column, key: str) -> Column:
     """Another value of the same kind and format; invalid ones stay."""
-    makers = {"email": _email, "ip": _address, "date": _date, "phone": _phone, "card": _card, "ssn": _phone}
+    makers = {"email": _email, "ip": _address, "date": _date, "phone": _phone, "card": _card, "ssn": _ssn}
 
     def made(kind: Column) -> Column:
         return F.coalesce(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sprintlens.llm import (
@@ -50,9 +52,10 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     return secrets.secret_spans(read_table(spark, base_dir, "documents"))
 
 
-def pseudonymised_documents(spark: SparkSession, base_dir: str, key: str = "change me") -> DataFrame:
-    """Pass a secret ``key`` of your own: whoever knows it can undo the result."""
-    return pseudonyms.pseudonymise(read_table(spark, base_dir, "documents"), key)
+def pseudonymised_documents(spark: SparkSession, base_dir: str, key: str | None = None) -> DataFrame:
+    """Pass a secret ``key`` of your own to keep several tables linked.  Without one a
+    random key serves this call alone, and nobody can undo the result."""
+    return pseudonyms.pseudonymise(read_table(spark, base_dir, "documents"), key or token_hex(32))
 
 
 def compared_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
