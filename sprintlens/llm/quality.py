@@ -125,14 +125,13 @@ def train_quality(
     """Learns from whole texts of labelled documents.  For each of the labels 0 and
     1 it takes ``per_label`` documents at most, and fewer if their features exceed
     ``bytes_per_label``, which bounds the memory of the driver.  Of texts that share
-    an id, the first in order is used.  Without both labels every text scores 0.5."""
+    an id, one is used.  Without both labels every text scores 0.5."""
     known = labels.where("doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
     # Each task keeps its first rows by a hash, however many a label has.
     some = [known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for q in (0, 1)]
     chosen = some[0].union(some[1])
     # At most 2 * per_label rows of two numbers.
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = sample.groupBy("quality", "doc_id").agg(F.min("text").alias("text"))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +143,10 @@ def train_quality(
     profiled = stored(
         sample.select("text", "quality", F.xxhash64("doc_id").alias("place")).mapInArrow(
             profile, "quality int, place long, features binary"
-        ),
+        )
+        # One row for each id: the features are far smaller than the texts.
+        .groupBy("quality", "place")
+        .agg(F.min("features").alias("features")),
         "quality-features",
     )
     rows = within_budget(profiled, "quality", bytes_per_label).toPandas().sort_values(["features", "quality"])
