@@ -28,8 +28,8 @@ MAX_LENGTH = 4096
 END_TOKEN = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-# Words remembered per Python worker, up to about 200 MB.
-CACHED_WORDS = 1_000_000
+# Words remembered per Python worker, up to about 80 MB.
+CACHED_WORDS = 400_000
 # Bytes of text tokenised at a time, so that long texts do not add up.
 SLICE_CHARS = 6_000_000
 
