@@ -44,7 +44,7 @@ def absence_risk_scores(
     order = valid.select(
         "sprint_id", F.dense_rank().over(Window.orderBy(F.col("deadline_ts").desc())).alias("age")
     )
-    first = cal._timed().groupBy("author").agg(F.min("commit_date").alias("first_commit"))
+    first = cal.timed().groupBy("author").agg(F.min("commit_date").alias("first_commit"))
 
     def build(sprints: DataFrame) -> DataFrame:
         return first.join(sprints, F.col("first_commit") < F.col("deadline_ts")).select("sprint_id", "author")
