@@ -127,3 +127,25 @@ def deadline_rank(valid: DataFrame) -> DataFrame:
         "deadline_rank", F.row_number().over(Window.orderBy("deadline_ts")).cast("int")
     )
     return valid.join(ranks, "deadline_ts")
+
+
+def next_sprints(valid: DataFrame) -> DataFrame:
+    """(sprint_id, next_sprint_id): for each sprint the other one that starts
+    first at or after its deadline, ties to the lowest id; NULL without one.
+
+    Starts and deadlines are sorted together once, latest first, so the last
+    start seen before a deadline is the one looked for."""
+    order = Window.orderBy("start_ts", "sprint_id")
+    starts = valid.select(
+        F.col("start_ts").alias("at"),
+        F.lit(1).alias("is_start"),
+        "sprint_id",
+        F.struct(F.col("sprint_id").alias("id"), F.lead("sprint_id").over(order).alias("following")).alias("start"),
+    )
+    deadlines = valid.select(F.col("deadline_ts").alias("at"), F.lit(0).alias("is_start"), "sprint_id")
+    latest_first = Window.orderBy(F.desc("at"), F.desc("is_start"), F.desc("sprint_id"))
+    seen = F.last("start", ignorenulls=True).over(latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = starts.unionByName(deadlines, allowMissingColumns=True).withColumn("seen", seen).where("is_start = 0")
+    # A sprint that ends as it starts meets its own start first.
+    own = F.col("seen.id") == F.col("sprint_id")
+    return found.select("sprint_id", F.when(own, F.col("seen.following")).otherwise(F.col("seen.id")).alias("next_sprint_id"))

@@ -8,10 +8,11 @@ earlier sprints and then counts once under each.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sprintlens.functions.timestamps import utc_day
 from sprintlens.operators import calendar as cal
 from sprintlens.operators.broadcast import checked_broadcast
 from sprintlens.operators import scope as sc
@@ -312,11 +313,7 @@ class CalendarAnalysis:
         """Per valid sprint, how many of its absent people were active in the
         next one, the first that starts at or after its deadline.  Without a
         next sprint both ``next_sprint_id`` and ``num_returned`` are NULL."""
-        valid = self.valid()
-        later = valid.select(F.struct("start_ts", F.col("sprint_id").alias("id")).alias("later"))
-        follows = (F.col("later.start_ts") >= F.col("deadline_ts")) & (F.col("later.id") != F.col("sprint_id"))
-        # Both sides are the calendar.
-        calendar = valid.join(later, follows, "left").groupBy("sprint_id").agg(F.min("later")["id"].alias("next_sprint_id"))
+        calendar = cal.next_sprints(self.valid())
         active = self.active_pairs().select(F.col("sprint_id").alias("next_sprint_id"), "author", F.lit(1).alias("back"))
         people = self.absences().select("sprint_id", "author").join(calendar, "sprint_id")
         counts = people.join(active, ["next_sprint_id", "author"], "left").groupBy("sprint_id").agg(
@@ -339,29 +336,81 @@ class CalendarAnalysis:
         time in it, with their last commit before its start.
 
         Commits are first reduced to the latest of each repository between two
-        neighbouring bounds, which is all that a sprint's test depends on."""
-        t = F.col("commit_date")
-        daily = self.timed().groupBy("repo_name", utc_day("commit_date").alias("day")).agg(F.max(t).alias("last"))
-
-        def build(valid: DataFrame) -> DataFrame:
-            before = F.col("day") < utc_day("start_ts")
-            return daily.join(valid, before).groupBy("sprint_id", "repo_name").agg(F.max("last").alias("last"))
-
-        earlier = cal.per_calendar_chunk(self.valid(), build)
-        # On a sprint's first day the exact time decides.
-        starts = self.valid().select("sprint_id", "start_ts", utc_day("start_ts").alias("day"))
-        same_day = (
-            self.timed()
-            .select("repo_name", "commit_date", utc_day("commit_date").alias("day"))
-            .join(starts, "day")
-            .where(t < F.col("start_ts"))
-            .groupBy("sprint_id", "repo_name")
-            .agg(F.max(t).alias("last"))
+        neighbouring starts.  It stays the last one for the sprints that start
+        from there until the repository's next commit."""
+        starts = self.valid().select("sprint_id", F.col("start_ts").alias("deadline_ts"))
+        ranked = cal.deadline_rank(starts).select("sprint_id", F.col("deadline_rank").alias("start_rank"))
+        num_starts = starts.select("deadline_ts").distinct().count()
+        latest = (
+            cal.with_passed_deadlines(self.timed().select("repo_name", "commit_date"), starts, keep_early=True)
+            .groupBy("repo_name", "passed")
+            .agg(F.max("commit_date").alias("last_commit_date"))
+        )
+        until = F.lead("passed", 1, num_starts).over(Window.partitionBy("repo_name").orderBy("passed"))
+        last = (
+            latest.withColumn("until", until)
+            .where(F.col("passed") < F.col("until"))
+            .select("repo_name", "last_commit_date", F.explode(F.sequence(F.col("passed") + 1, "until")).alias("start_rank"))
+            .join(ranked, "start_rank")
+            .select("sprint_id", "repo_name", "last_commit_date")
         )
-        last = earlier.union(same_day).groupBy("sprint_id", "repo_name").agg(F.max("last").alias("last_commit_date"))
         on_time = self.on_time_by_sprint().select("sprint_id", "repo_name").distinct()
         return last.join(on_time, ["sprint_id", "repo_name"], "left_anti").orderBy("sprint_id", "repo_name")
 
+    def deadline_extension_effects(self, extra_hours: Iterable[int] = range(73)) -> DataFrame:
+        """Per valid sprint and extension: the people still absent and the
+        repositories still late if the deadline were ``extra_hours`` later.
+
+        An absent person stays absent until their first commit after the
+        deadline, and a repository stays late as long as one of the absent
+        people who committed there later.  So each person and repository is
+        counted once, at the longest extension that doesn't clear it, and the
+        counts are summed from the longest extension down."""
+        hours = sorted(set(extra_hours))
+        if not hours or hours[0] < 0:
+            raise ValueError("extensions are whole hours from 0 on, at least one")
+        valid = self.valid()
+        longest = F.make_dt_interval(hours=F.lit(hours[-1]))
+        extended = valid.select(
+            "sprint_id", F.col("deadline_ts").alias("start_ts"), (F.col("deadline_ts") + longest).alias("deadline_ts")
+        )
+        delay = F.floor((F.unix_seconds("commit_date") - F.unix_seconds("start_ts")) / 3600)
+        returns = (
+            cal.rows_in_windows(self.timed().select("author", "commit_date"), extended, include_deadline=False)
+            .groupBy("sprint_id", "author")
+            .agg(F.min(delay).alias("delay"))
+        )
+        # Without a commit in the longest extension, a person is absent in all of them.
+        people = self.absences().join(returns, ["sprint_id", "author"], "left").withColumn(
+            "delay", F.coalesce("delay", F.lit(hours[-1]))
+        )
+        repos = (
+            self._pair_last()
+            .join(people, "author")
+            .where(F.col("last_commit") >= F.col("deadline_ts"))
+            .groupBy("sprint_id", "repo_name")
+            .agg(F.max("delay").alias("delay"))
+        )
+        steps = F.array(*[F.lit(h).cast("bigint") for h in hours])
+        counts = (
+            people.select("sprint_id", "delay", F.lit(1).alias("person"), F.lit(0).alias("repo"))
+            .unionByName(repos.select("sprint_id", "delay", F.lit(0).alias("person"), F.lit(1).alias("repo")))
+            .groupBy("sprint_id", F.array_max(F.filter(steps, lambda h: h <= F.col("delay"))).alias("extra_hours"))
+            .agg(F.sum("person").alias("people"), F.sum("repo").alias("repos"))
+        )
+        down = Window.partitionBy("sprint_id").orderBy(F.col("extra_hours").desc())
+        return (
+            valid.select("sprint_id", F.explode(steps).alias("extra_hours"))
+            .join(counts, ["sprint_id", "extra_hours"], "left")
+            .select(
+                "sprint_id",
+                "extra_hours",
+                F.coalesce(F.sum("people").over(down), F.lit(0)).alias("num_absent_authors"),
+                F.coalesce(F.sum("repos").over(down), F.lit(0)).alias("num_late_repos"),
+            )
+            .orderBy("sprint_id", "extra_hours")
+        )
+
     def deadline_second_commits(self) -> DataFrame:
         """Scoped rows made exactly at a sprint's deadline second: equi-join
         on the instant."""

@@ -287,6 +287,10 @@ def repo_inactivity_by_sprint(spark: SparkSession, base_dir: str) -> DataFrame:
     return calendar_analysis(spark, base_dir).repo_inactivity_by_sprint()
 
 
+def deadline_extension_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar_analysis(spark, base_dir).deadline_extension_effects()
+
+
 # ---- ingest and whole runs -----------------------------------------------------
 # These write tables to ``out_dir``, where a second run replaces the reports and
 # loads only new commit files.  Without it, output goes to a fresh folder under

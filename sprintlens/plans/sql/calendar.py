@@ -134,3 +134,35 @@ SELECT sprint_id, CAST(floor((epoch(deadline_ts) - epoch(commit_date)) / 3600) A
        count(*) AS num_commits
 FROM on_time_s o JOIN valid v USING (sprint_id)
 GROUP BY ALL ORDER BY sprint_id, hours_left"""
+
+LATE_RETURN_BY_SPRINT = CALENDAR + """, following AS (
+  SELECT v.sprint_id, (SELECT n.sprint_id FROM valid n WHERE n.start_ts >= v.deadline_ts AND n.sprint_id <> v.sprint_id
+                       ORDER BY n.start_ts, n.sprint_id LIMIT 1) AS next_sprint_id
+  FROM valid v
+)
+SELECT f.sprint_id, f.next_sprint_id, count(a.author) AS num_absent,
+       CASE WHEN f.next_sprint_id IS NOT NULL THEN count(x.author) END AS num_returned
+FROM following f LEFT JOIN absent_s a ON a.sprint_id = f.sprint_id
+LEFT JOIN active_s x ON x.sprint_id = f.next_sprint_id AND x.author = a.author
+GROUP BY f.sprint_id, f.next_sprint_id ORDER BY f.sprint_id"""
+
+REPO_INACTIVITY_BY_SPRINT = CALENDAR + """
+SELECT v.sprint_id, t.repo_name, max(t.commit_date) AS last_commit_date
+FROM timed t JOIN valid v ON t.commit_date < v.start_ts
+WHERE NOT EXISTS (SELECT 1 FROM on_time_s o WHERE o.sprint_id = v.sprint_id AND o.repo_name = t.repo_name)
+GROUP BY v.sprint_id, t.repo_name ORDER BY v.sprint_id, t.repo_name"""
+
+DEADLINE_EXTENSION_EFFECTS = CALENDAR + """, moved AS (
+  SELECT sprint_id, start_ts, extra_hours, deadline_ts + to_hours(CAST(extra_hours AS INTEGER)) AS moved_ts
+  FROM valid CROSS JOIN range(73) AS h(extra_hours)
+), after_m AS (
+  SELECT DISTINCT m.sprint_id, m.extra_hours, t.author, t.repo_name FROM timed t JOIN moved m ON t.commit_date >= m.moved_ts
+), active_m AS (
+  SELECT DISTINCT m.sprint_id, m.extra_hours, t.author
+  FROM timed t JOIN moved m ON t.commit_date >= m.start_ts AND t.commit_date < m.moved_ts
+), late_m AS (
+  SELECT * FROM after_m ANTI JOIN active_m USING (sprint_id, extra_hours, author)
+)
+SELECT m.sprint_id, m.extra_hours, count(DISTINCT l.author) AS num_absent_authors, count(DISTINCT l.repo_name) AS num_late_repos
+FROM moved m LEFT JOIN late_m l USING (sprint_id, extra_hours)
+GROUP BY m.sprint_id, m.extra_hours ORDER BY m.sprint_id, m.extra_hours"""

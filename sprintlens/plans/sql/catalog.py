@@ -67,4 +67,7 @@ REFERENCE_SQL = {
     "sprint_report_by_id": calendar.SPRINT_REPORT_BY_ID,
     "deadline_rush_by_sprint": calendar.DEADLINE_RUSH_BY_SPRINT,
     "deadline_countdown_by_sprint": calendar.DEADLINE_COUNTDOWN_BY_SPRINT,
+    "late_return_by_sprint": calendar.LATE_RETURN_BY_SPRINT,
+    "repo_inactivity_by_sprint": calendar.REPO_INACTIVITY_BY_SPRINT,
+    "deadline_extension_effects": calendar.DEADLINE_EXTENSION_EFFECTS,
 }

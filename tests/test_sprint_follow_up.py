@@ -3,10 +3,11 @@ old files, safe ingest and sprint bounds outside UTC."""
 
 import os
 import time
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
+from sprintlens.operators.calendar import next_sprints
 from sprintlens.params import Scope
 from sprintlens.plans import ingest
 from sprintlens.plans.calendar import CalendarAnalysis
@@ -54,6 +55,34 @@ def test_returns_and_silent_teams(spark):
     assert [tuple(r) for r in silent] == [(2, "b-INTERNO", "2025-01-20 08:00:00")]
 
 
+def test_deadline_extensions(spark):
+    # Made-up commits after a deadline at noon on the 10th.
+    rows = [
+        ("a-INTERNO", "ana", "2025-01-10 12:00:00"),  # at the deadline
+        ("a-INTERNO", "bo", "2025-01-10 14:00:00"),  # exactly at the deadline two hours later
+        ("b-INTERNO", "bo", "2025-01-20 08:00:00"),
+        ("c-INTERNO", "cy", "2025-01-10 13:59:59"),
+        ("c-INTERNO", "di", "2025-03-01 00:00:00"),
+        ("d-INTERNO", "ed", "2025-01-05 00:00:00"),  # on time
+        ("d-INTERNO", "ed", "2025-01-12 00:00:00"),
+    ]
+    cal = CalendarAnalysis(_commits(spark, rows), _sprints(spark, 1), SCOPE)
+    got = [tuple(r)[1:] for r in cal.deadline_extension_effects([5, 0, 1, 2, 2]).collect()]
+    assert got == [(0, 4, 3), (1, 3, 3), (2, 2, 3), (5, 1, 1)]
+    assert [tuple(r)[2:] for r in cal.all_sprints_summary().collect()] == [got[0][1:]]
+    for hours in ([], [-1, 3]):
+        with pytest.raises(ValueError):
+            cal.deadline_extension_effects(hours)
+
+
+def test_next_sprints_skip_the_sprint_itself(spark):
+    # Made-up sprints; the first two last no time at all.
+    day = [datetime(2025, 1, d) for d in range(1, 5)]
+    valid = [(1, day[0], day[0]), (2, day[0], day[0]), (3, day[0], day[1]), (5, day[2], day[3]), (4, day[2], day[2])]
+    found = next_sprints(spark.createDataFrame(valid, "sprint_id long, start_ts timestamp, deadline_ts timestamp"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 2), (2, 1), (3, 4), (4, 5), (5, None)]
+
+
 def test_old_files_are_loaded(spark, tmp_path):
     source, paths = tmp_path / "in", StreamPaths(*(str(tmp_path / n) for n in ("t", "q", "c")))
     _commits(spark, [("a", "ana", "2025-01-10 12:00:00")]).coalesce(1).write.parquet(str(source))
