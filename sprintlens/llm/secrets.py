@@ -4,7 +4,8 @@ Three patterns find assigned credentials, cloud access ids and long hexadecimal
 strings.  Beyond them, values that follow a credential's name are judged by how
 many guesses an attacker would need: the cheapest way to cut the value into
 dictionary words, dates, repeats, keyboard walks and characters tried one by one.
-Values that cost more than a limit are reported as well.
+Values that cost more than a limit are reported as well, unless they are code,
+placeholders, links or prose.
 """
 
 from __future__ import annotations
@@ -44,6 +45,19 @@ CLOSING = ".,;:)]}>"
 # Log10 of the guesses from which a value counts as a secret.
 HARD = 10.0
 
+# Values that point to a secret or stand in for one.
+INDIRECT = re.compile(
+    r"""[A-Za-z_]\w*(?:(?:\.|->|::)\w+)*[(\[].*"""  # a call or a look-up in code
+    r"""|[A-Za-z_]+(?:\.[A-Za-z_]+)+"""  # a dotted name
+    r"""|\$?\{.*\}|<[^<>]*>|%\(\w+\)s|%\w+%|\$(?:[A-Z_][A-Z0-9_]*|[a-z_]+)"""  # a gap to fill in
+    r"""|[a-z][a-z0-9+.-]*://[^@]*""",  # a link without a user's part
+    re.ASCII | re.DOTALL,
+)
+PIECE = re.compile(r"[^\W_]+")
+PLAIN_WORDS = re.compile(r"""[^\W\d_]+(?:[\s_.,;:!?'()-]+[^\W\d_]+)*[\s.,;:!?'()-]*""")
+# Highest rank of a very common word.
+COMMON = 300
+
 WALKS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 LOOKALIKES = str.maketrans("@4301!5$7", "aaeoiisst")
 DATE = re.compile(r"(?:19|20)\d\d(?:([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d")
@@ -89,8 +103,9 @@ def guess_cost(value: str, words: Mapping[str, int]) -> float:
         for start, span in spans.get(end, ()):
             cost = min(cost, best[start] + span)
         walk = walk + 1 if lowered[end - 2 : end] in STEPS else 1
-        if walk > 2:
-            cost = min(cost, best[end - walk] + log10(47 * 2 * walk))
+        # A walk may also start later, where a word ends inside it.
+        for start in {end - walk, *range(max(end - walk, end - LONGEST_WORD), end - 2)} if walk > 2 else ():
+            cost = min(cost, best[start] + log10(47 * 2 * (end - start)))
         for start in range(max(0, end - LONGEST_WORD), end - 2):
             if rank := words.get(plain[start:end]):
                 changed = value[start:end] != plain[start:end]
@@ -99,6 +114,27 @@ def guess_cost(value: str, words: Mapping[str, int]) -> float:
     return best[-1]
 
 
+def credential_cost(value: str, words: Mapping[str, int]) -> float:
+    """Log10 of the guesses for a value given to a credential's name.
+
+    Code, placeholders, links and prose tell where a secret is, or nothing, and are
+    long enough to cost many guesses as a whole.  They are judged by their hardest
+    piece of letters and digits, so a key inside a link still counts.
+    """
+    if INDIRECT.fullmatch(value.rstrip(".,;")) or is_prose(value, words):
+        return max((guess_cost(piece, words) for piece in PIECE.findall(value)), default=0.0)
+    return guess_cost(value, words)
+
+
+def is_prose(value: str, words: Mapping[str, int]) -> bool:
+    """Whether ``value`` is three or more plain words, a quarter of them very common
+    ones, which words drawn at random for a passphrase hardly ever are."""
+    if not PLAIN_WORDS.fullmatch(value):
+        return False
+    found = [len(w) < 3 or words.get(w.lower(), COMMON + 1) <= COMMON for w in PIECE.findall(value)]
+    return len(found) > 2 and 4 * sum(found) >= len(found)
+
+
 def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """``spans`` in order, with those that meet or overlap as one."""
     merged: list[tuple[int, int]] = []
@@ -124,7 +160,7 @@ def find_spans(text: str, words: Mapping[str, int], hard: float = HARD) -> tuple
     if any(n in lowered for n in CONTEXT_NAMES):
         for m in CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
-            cost = guess_cost(m[m.lastindex], words)
+            cost = credential_cost(m[m.lastindex], words)
             highest = max(highest, cost)
             if cost < hard:
                 continue
