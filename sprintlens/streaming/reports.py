@@ -25,11 +25,16 @@ with its own checkpoint, and a view that reads them:
 Log writes overwrite their ``batch_id`` folder, so replaying a batch after
 a restart rewrites identical output: together with the source checkpoint
 this gives exactly-once results.
+
+After every ``snapshot_batches`` batches, what a log says by then is published
+as a snapshot.  Views and the next snapshot read the last one and the batches
+after it, so their cost follows the number of keys, not the age of the stream.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,18 +47,19 @@ from sprintlens.operators.normalize import with_commit_time
 from sprintlens.operators.ordering import sort_output
 from sprintlens.params import DEFAULT_SCOPE, DEFAULT_SPRINT, Scope, Sprint
 from sprintlens.sources.sinks import path_exists
+from sprintlens.sources.versions import publish, read_version, versions
 from sprintlens.streaming.ingest import read_commit_stream
 
 COMMIT_COLUMNS = ("repo_name", "author", "commit_date", "message")
 REPORTS = ("on_time_counts", "author_status", "latest_candidates", "after_rows")
-
-
-def _batch_log_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch) if transform else batch
-        rows.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
-
-    return write
+# Columns of each log, its key, and the column whose greatest value is valid for a key.
+LOGS = {
+    "on_time_counts": ("repo_name string, num_commits long", "repo_name", "batch_id"),
+    "author_status": ("author string, active boolean, after_commits long", "author", "batch_id"),
+    "latest_candidates": (
+        "repo_name string, author string, commit_date timestamp, message string", "repo_name", "commit_date"
+    ),
+}
 
 
 def _rows_at_repo_max(batch: DataFrame) -> DataFrame:
@@ -72,6 +78,7 @@ class LiveSprintReports:
         scope: Scope = DEFAULT_SCOPE,
         file_glob: str = "*.parquet",
         max_files_per_trigger: int | None = None,
+        snapshot_batches: int = 20,
     ):
         self.spark = spark
         self.source_dir = source_dir
@@ -80,6 +87,7 @@ class LiveSprintReports:
         self.scope = scope
         self.file_glob = file_glob
         self.max_files_per_trigger = max_files_per_trigger
+        self.snapshot_batches = snapshot_batches
 
     def _path(self, name: str) -> str:
         return os.path.join(self.out_dir, name)
@@ -92,6 +100,19 @@ class LiveSprintReports:
         rows = sc.scoped(with_commit_time(raw), self.scope)
         return rows.select(*COMMIT_COLUMNS).where(F.col("commit_date").isNotNull())
 
+    def _snapshots(self, name: str) -> str:
+        return os.path.join(self.out_dir, "_snapshots", name)
+
+    def _log_writer(self, name: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+        def write(batch: DataFrame, batch_id: int) -> None:
+            rows = transform(batch) if transform else batch
+            rows.write.mode("overwrite").parquet(os.path.join(self._path(name), f"batch_id={batch_id}"))
+            if (batch_id + 1) % self.snapshot_batches == 0:
+                # A replayed batch publishes the same rows once more under a new name.
+                publish(self._current(name), self._snapshots(name), f"{batch_id:012d}-{uuid.uuid4().hex}")
+
+        return write
+
     # ---- streaming queries -------------------------------------------------
     def _start_one(self, name: str, trigger: dict) -> StreamingQuery:
         rows = self._scoped_stream()
@@ -99,16 +120,16 @@ class LiveSprintReports:
         t = F.col("commit_date")
         if name == "on_time_counts":
             agg = sc.on_time(rows, self.sprint).groupBy("repo_name").agg(F.count(F.lit(1)).alias("num_commits"))
-            writer = agg.writeStream.outputMode("update").foreachBatch(_batch_log_writer(self._path(name)))
+            writer = agg.writeStream.outputMode("update").foreachBatch(self._log_writer(name))
         elif name == "author_status":
             agg = sc.since_start(rows, self.sprint).groupBy("author").agg(
                 F.bool_or((t >= s) & (t < e)).alias("active"),
                 F.count(F.when(t >= e, 1)).alias("after_commits"),
             )
-            writer = agg.writeStream.outputMode("update").foreachBatch(_batch_log_writer(self._path(name)))
+            writer = agg.writeStream.outputMode("update").foreachBatch(self._log_writer(name))
         elif name == "latest_candidates":
             writer = sc.on_time(rows, self.sprint).writeStream.foreachBatch(
-                _batch_log_writer(self._path(name), _rows_at_repo_max)
+                self._log_writer(name, _rows_at_repo_max)
             )
         elif name == "after_rows":
             writer = (
@@ -130,21 +151,32 @@ class LiveSprintReports:
             self._start_one(name, {"availableNow": True}).awaitTermination()
 
     # ---- views -------------------------------------------------------------
-    def _log(self, name: str, schema: str) -> DataFrame:
-        path = self._path(name)
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema + ", batch_id long")
-        return self.spark.read.schema(schema + ", batch_id long").parquet(path)
-
-    def _latest_by_key(self, name: str, schema: str, key: str) -> DataFrame:
-        return rows_at_group_max(self._log(name, schema), [key], "batch_id").drop("batch_id")
+    def _newer_batches(self, name: str, since: int) -> list[str]:
+        """Folders of the batches after ``since``, from one listing."""
+        if not path_exists(self.spark, self._path(name)):
+            return []
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path(name))
+        found = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+        names = (f.getPath().getName() for f in found)
+        return [os.path.join(self._path(name), n) for n in names if n.startswith("batch_id=") and int(n[9:]) > since]
+
+    def _current(self, name: str) -> DataFrame:
+        """The valid rows of a log, each with its ``batch_id``."""
+        columns, key, order = LOGS[name]
+        schema = columns + ", batch_id long"
+        last = (versions(self.spark, self._snapshots(name)) or [None])[-1]
+        rows = read_version(self.spark, self._snapshots(name), last, schema)
+        if newer := self._newer_batches(name, int(last.split("-")[0]) if last else -1):
+            log = self.spark.read.schema(schema).option("basePath", self._path(name)).parquet(*newer)
+            rows = rows.unionByName(log) if last else log
+        return rows_at_group_max(rows, [key], order)
 
     def on_time_counts(self) -> DataFrame:
-        counts = self._latest_by_key("on_time_counts", "repo_name string, num_commits long", "repo_name")
+        counts = self._current("on_time_counts").drop("batch_id")
         return counts.orderBy(F.col("num_commits").desc(), "repo_name")
 
     def _absent(self) -> DataFrame:
-        status = self._latest_by_key("author_status", "author string, active boolean, after_commits long", "author")
+        status = self._current("author_status")
         return status.where(~F.col("active") & (F.col("after_commits") > 0)).select("author")
 
     def absent_authors(self) -> DataFrame:
@@ -162,17 +194,13 @@ class LiveSprintReports:
     def late_commits(self) -> DataFrame:
         return sort_output(self._late(), F.col("commit_date").desc(), "author", "repo_name", "message")
 
-    def _latest(self) -> DataFrame:
-        candidates = self._log("latest_candidates", "repo_name string, author string, commit_date timestamp, message string")
-        return rows_at_group_max(candidates.drop("batch_id"), ["repo_name"], "commit_date")
-
     def latest_commits(self) -> DataFrame:
-        return self._latest().select(*COMMIT_COLUMNS).orderBy("repo_name", "commit_date", "author", "message")
+        return self._current("latest_candidates").select(*COMMIT_COLUMNS).orderBy("repo_name", "commit_date", "author", "message")
 
     def sprint_summary(self) -> DataFrame:
         kind = F.col("kind")
         tagged = (
-            self._latest().select(F.lit(0).alias("kind"))
+            self._current("latest_candidates").select(F.lit(0).alias("kind"))
             .unionByName(self._absent().select(F.lit(1).alias("kind")))
             .unionByName(self._late().select("repo_name").distinct().select(F.lit(2).alias("kind")))
         )

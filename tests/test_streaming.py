@@ -36,8 +36,8 @@ def test_live_reports_survive_restarts(spark, data_root, odd, tmp_path):
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
     for _ in arrive(spark, raw, src):
         # A new object per arrival: each run resumes from the checkpoints.
-        LiveSprintReports(spark, src, out, scope=odd.scope).run_available()
-    live = LiveSprintReports(spark, src, out, scope=odd.scope)
+        LiveSprintReports(spark, src, out, scope=odd.scope, snapshot_batches=2).run_available()
+    live = LiveSprintReports(spark, src, out, scope=odd.scope, snapshot_batches=2)
     # Running again with nothing new must not change anything.
     live.run_available()
     batch = SprintAnalysis(odd.commits, scope=odd.scope)
@@ -46,6 +46,9 @@ def test_live_reports_survive_restarts(spark, data_root, odd, tmp_path):
     assert bag(live.late_commits()) == bag(batch.late_commits())
     assert bag(live.latest_commits()) == bag(batch.latest_commit_per_repo())
     assert bag(live.sprint_summary()) == bag(batch.sprint_summary())
+    # Two batches are in the snapshot, so only the third is read from the log.
+    files = live.on_time_counts().inputFiles()
+    assert {part for f in files for part in f.split("/") if part.startswith("batch_id=")} == {"batch_id=2"}
 
 
 def test_incremental_load_is_exactly_once(spark, data_root, tmp_path):
