@@ -21,7 +21,7 @@ from sprintlens.operators.normalize import with_commit_time
 from sprintlens.params import DEFAULT_SCOPE, Scope, Sprint
 from sprintlens.plans.calendar import CalendarAnalysis
 from sprintlens.plans.sprint import SprintAnalysis
-from sprintlens.session import work_dir
+from sprintlens.session import remove_work_dir, work_dir
 from sprintlens.sources.sinks import manifest, write_report, write_reports
 
 EXPORTED_REPORTS = (
@@ -50,13 +50,6 @@ def materialize_scoped(commits: DataFrame, scope: Scope, path: str) -> DataFrame
     return commits.sparkSession.read.parquet(path)
 
 
-def _remove_work_table(spark: SparkSession, path: str) -> None:
-    """Delete a work table this run wrote (and nothing else)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def _write_all(commits: DataFrame, sprint: Sprint, scope: Scope, out_dir: str, names) -> dict[str, str]:
     """Write the named reports of one sprint from a one-off scoped work table."""
     spark = commits.sparkSession
@@ -66,7 +59,7 @@ def _write_all(commits: DataFrame, sprint: Sprint, scope: Scope, out_dir: str, n
         frames = report_frames(a)
         return write_reports({n: frames[n] for n in names}, out_dir)
     finally:
-        _remove_work_table(spark, scratch)
+        remove_work_dir(spark, scratch)
 
 
 def report_frames(a: SprintAnalysis) -> dict[str, DataFrame]:

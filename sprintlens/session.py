@@ -24,6 +24,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# Work folders handed out in this run.
+_made: set[str] = set()
+
 
 def configure(spark: SparkSession) -> SparkSession:
     for key, value in SESSION_SETTINGS.items():
@@ -42,4 +45,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run."""
-    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    path = os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    _made.add(path)
+    return path
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that this run got from ``work_dir``, and refuses any other."""
+    if path not in _made:
+        raise ValueError(f"{path} is not a work folder of this run")
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    _made.discard(path)
