@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, base_dir)`` and works on all that the stage
 before it kept.  ``run`` writes every stage's result to the shared checkpoint
-folder and reads it back for the next one.
+folder and reads it back for the next one.  Once that is written, earlier tables go,
+so a finished run leaves only its result.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sprintlens.llm import exact, mixing, packing, quality, simhash
-from sprintlens.llm.tables import read_table, stored
+from sprintlens.llm.tables import read_table, stored, written_tables
+from sprintlens.session import remove_work_dir
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -48,7 +50,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    docs = read_table(spark, base_dir, "documents")
+    docs, before = read_table(spark, base_dir, "documents"), []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, base_dir), name.replace(" ", "-"))
+        with written_tables() as written:
+            docs = stored(stage(spark, docs, base_dir), name.replace(" ", "-"))
+        *between, result = written
+        for path in before + between:
+            remove_work_dir(spark, path)
+        before = [result]
     return docs
