@@ -9,8 +9,9 @@ by parity bits, each over a block of the fingerprint.  A change of two bits turn
 at most two parities, so the variants lead to few tasks.  Only the fingerprint
 itself is sent, once to each of them, and its variants for that task are made
 there.  The number of tasks grows with the corpus, so that what one of them holds
-stays bounded, and it works through its variants in passes of bounded size.  Fingerprints around one variant are near each other,
-so each is linked to one of them and no pairs within a group are listed.
+stays bounded, and it works through its variants in passes of bounded size.
+Fingerprints around one variant are near each other, so each is linked to one of
+them and no pairs within a group are listed.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sprintlens.llm.tables import stored
@@ -64,13 +65,13 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and its text's ``fingerprint`` as a signed number."""
+def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, *carried: Column) -> DataFrame:
+    """``doc_id``, ``carried`` columns and the text's ``fingerprint`` as a signed number."""
 
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([simhash(t, shingle_words) for t in texts], np.uint64).view(np.int64))
 
-    return documents.select("doc_id", F.pandas_udf(of, "long")("text").alias("fingerprint"))
+    return documents.select("doc_id", *carried, F.pandas_udf(of, "long")("text").alias("fingerprint"))
 
 
 class Parity:
@@ -213,6 +214,18 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, task_bits:
     return dealt.groupBy("task").applyInPandas(link, "a long, b long")
 
 
+def _least_in_component(rows: DataFrame, value: Column, max_bits: int) -> DataFrame:
+    """Each ``fingerprint`` of ``rows`` with the least ``value`` of its component."""
+    distinct = rows.groupBy("fingerprint").agg(F.min(value).alias("least"))
+    links = fingerprint_links(distinct.select("fingerprint"), max_bits, task_bits_for(rows.count(), max_bits))
+    linked = connected_components(links, "a", "b").select(F.col("node").alias("fingerprint"), "component")
+    labelled = distinct.join(linked, "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint")
+    )
+    smallest = labelled.groupBy("component").agg(F.min("least").alias("smallest"))
+    return labelled.join(in_own_stage(smallest, "component"), "component").select("fingerprint", "smallest")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` (16 hex digits) and
     ``component_id``, the smallest id reachable over fingerprints that differ in
@@ -224,21 +237,30 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     ignored, and an empty table gives no rows.
     """
     rows = stored(fingerprints(documents, shingle_words), "fingerprints")
-    distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    links = fingerprint_links(distinct.select("fingerprint"), max_bits, task_bits_for(rows.count(), max_bits))
-    linked = connected_components(links, "a", "b").select(F.col("node").alias("fingerprint"), "component")
-    labelled = distinct.join(linked, "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
-    smallest = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
-    groups = labelled.join(in_own_stage(smallest, "component"), "component").select("fingerprint", "component_id")
-    return rows.join(groups, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    return rows.join(_least_in_component(rows, F.col("doc_id"), max_bits), "fingerprint").select(
+        "doc_id",
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("smallest").alias("component_id"),
     )
 
 
-def without_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:
-    """One row of each component, the one with the smallest id, with all columns.
-    Rows without an id stay."""
-    dropped = near_duplicates(documents, **options).where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+def without_near_duplicates(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
+) -> DataFrame:
+    """One document of each component, the one with the smallest id, with all columns.
+
+    Rows are told apart by id and text: of different texts that share the smallest
+    id, one stays, and a text's id never removes another component's text.  Rows
+    that repeat both stay or go together; ``exact.without_duplicates`` leaves one
+    of them.  Rows without an id stay.
+    """
+    rows = stored(fingerprints(documents, shingle_words, F.xxhash64("text").alias("text_hash")), "fingerprints")
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
+    dropped = (
+        rows.join(_least_in_component(rows, row, max_bits), "fingerprint")
+        .where(row != F.col("smallest"))
+        .select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash"))
+        .distinct()
+    )
+    same = (documents["doc_id"] == dropped["dropped_id"]) & (F.xxhash64(documents["text"]) == dropped["dropped_hash"])
+    return documents.join(dropped, same, "left_anti")
