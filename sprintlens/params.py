@@ -14,6 +14,7 @@ that are matched exactly.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from datetime import date, datetime, time, timezone
 from zoneinfo import ZoneInfo
@@ -73,6 +74,9 @@ class Scope:
     character) matched against the whole repository name, ignoring letter
     case but not accents.  ``excluded_authors``: names removed from every
     report, compared exactly (case, white space and Unicode form matter).
+
+    Raises ``ValueError`` for a pattern whose backslash quotes neither ``%``, ``_``
+    nor another backslash.
     """
 
     repo_patterns: tuple[str, ...] = ("%INTERNO%", "%PUBLICO%")
@@ -81,6 +85,9 @@ class Scope:
     def __post_init__(self) -> None:
         object.__setattr__(self, "repo_patterns", tuple(self.repo_patterns))
         object.__setattr__(self, "excluded_authors", tuple(self.excluded_authors))
+        for pattern in self.repo_patterns:
+            if not re.fullmatch(r"(?s:[^\\]|\\[%_\\])*", pattern):
+                raise ValueError(f"invalid escape in repository pattern {pattern!r}")
 
 
 # The sprint the reports use when none is given: 2025-03-05 00:00:00 to

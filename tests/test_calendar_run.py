@@ -7,11 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from sprintlens.params import Scope, Sprint
-from sprintlens.plans import calendar_run, runs
+from sprintlens.plans import calendar_run, jobs, runs
+from sprintlens.plans.inputs import STORED_COMMITS
 from sprintlens.plans.ingest import ingest_commits, IngestPaths, read_normalized
 from sprintlens.plans.sprint import SprintAnalysis
 from sprintlens.sources.commit_table import CommitTable
-from sprintlens.sources.tables import COMMITS_SCHEMA, SPRINTS_SCHEMA, read_commits
+from sprintlens.sources.tables import (
+    COMMITS_SCHEMA,
+    EXCLUDED_AUTHORS_SCHEMA,
+    REPO_PATTERNS_SCHEMA,
+    SPRINTS_SCHEMA,
+    read_commits,
+    table_path,
+)
 
 # Made-up commits: bruno is absent from the first sprint until a late arrival clears him.
 COMMITS = [
@@ -131,3 +139,29 @@ def test_late_batch_gives_what_a_single_run_would(spark, scratch, sprints):
     assert {r.sprint_id for r in fewer.collect()} == {1, 4}
     assert calendar_run.read_report(spark, out, "top_repos", 1).select(F.first("repo_name")).first()[0] == "b-PUBLICO"
     assert calendar_run.absence_corrections(spark, out).isEmpty()
+
+
+def test_jobs_read_the_stored_table_that_the_session_names(spark, scratch, sprints):
+    _write(spark, COMMITS + LATE, table_path(scratch, "commits"))
+    sprints.write.parquet(table_path(scratch, "sprints"))
+    spark.createDataFrame([(p,) for p in SCOPE.repo_patterns], REPO_PATTERNS_SCHEMA).write.parquet(table_path(scratch, "repo_patterns"))
+    spark.createDataFrame([("Org Bot",)], EXCLUDED_AUTHORS_SCHEMA).write.parquet(table_path(scratch, "excluded_authors"))
+    sprint = Sprint.from_calendar(*CALENDAR[0][2:])
+    reports = {
+        "latest": lambda: jobs.latest_commit_per_repo(spark, scratch, sprint),
+        "absent": lambda: jobs.absent_authors(spark, scratch, sprint),
+        "rosters": lambda: jobs.all_repo_rosters(spark, scratch),
+        "summary": lambda: jobs.all_sprints_summary(spark, scratch),
+        "totals": lambda: jobs.sprint_report(spark, scratch, sprint),
+    }
+    from_text = {name: _rows(report()) for name, report in reports.items()}
+    spark.conf.set(STORED_COMMITS, "parsed")
+    try:
+        # Before its first load, the raw commits still count.
+        assert _rows(reports["latest"]()) == from_text["latest"]
+        CommitTable(spark, f"{scratch}/parsed").update(table_path(scratch, "commits"))
+        assert {name: _rows(report()) for name, report in reports.items()} == from_text
+        read = reports["latest"]().inputFiles()
+        assert read and all("/parsed/" in f for f in read)
+    finally:
+        spark.conf.unset(STORED_COMMITS)

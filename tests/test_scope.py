@@ -1,3 +1,5 @@
+import pytest
+
 from sprintlens.operators import scope as sc
 from sprintlens.params import Scope
 from sprintlens.sources.tables import EXCLUDED_AUTHORS_SCHEMA, REPO_PATTERNS_SCHEMA
@@ -27,3 +29,16 @@ def test_like_patterns_ignore_case_but_not_accents(spark):
     df = spark.createDataFrame(rows, "repo_name string")
     got = [r.repo_name for r in df.where(sc.repo_matches(df.repo_name, ("%INTERNO%", "x_PUBLICO"))).collect()]
     assert got == ["x-INTERNO", "x-interno", "x_publico"]
+
+
+@pytest.mark.parametrize("count", [1, 30])
+def test_patterns_with_escapes(spark, count):
+    # Made-up names; few and many patterns are matched in different ways.
+    more = tuple(f"other{i}" for i in range(count - 1))
+    df = spark.createDataFrame([("a_b",), ("axb",), ("a\\b",)], "repo_name string")
+    for pattern, name in ((r"A\_b", "a_b"), (r"a\\b", "a\\b")):
+        patterns = Scope((pattern, *more)).repo_patterns
+        assert [r.repo_name for r in df.where(sc.repo_matches(df.repo_name, patterns)).collect()] == [name]
+    for pattern in (r"a\b", "a\\"):
+        with pytest.raises(ValueError):
+            Scope((pattern, *more))
