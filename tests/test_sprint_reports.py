@@ -75,6 +75,20 @@ def test_delays_and_profiles(spark):
     assert all(r[0] != r[2] for r in collab)
 
 
+def test_collaborators_of_many_absent_people_stay_in_place(spark, monkeypatch):
+    rows = [("team-publico", f"p{i:02}", "2025-03-10 12:00:00", "in time") for i in range(30)]
+    rows += [(r, f"q{i:02}", "2025-04-01 12:00:00", "late") for i in range(20) for r in ("team-publico", "own-publico")[: 1 + i % 2]]
+    a = SprintAnalysis(spark.createDataFrame(rows, "repo_name string, author string, date string, message string"))
+    people = {r: {x[1] for x in rows if x[0] == r} for r in ("team-publico", "own-publico")}
+    want = sorted((who, r, c) for r in people for who in people[r] if who[0] == "q" for c in people[r] - {who})
+    found = a.absent_author_collaborators()
+    assert [tuple(r) for r in found.collect()] == want
+    # Sorting the result itself would shuffle a row for each pair of people.
+    assert "rangepartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr("sprintlens.plans.sprint.MAX_BROADCAST_NAMES", 10)
+    assert [tuple(r) for r in a.absent_author_collaborators().collect()] == want
+
+
 def test_counts(spark):
     a = SprintAnalysis(golden(spark))
     c = a.scoped_commit_count().collect()[0]
