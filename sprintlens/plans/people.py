@@ -16,8 +16,8 @@ from sprintlens.functions.names import fold_name
 from sprintlens.functions.timestamps import utc_day
 from sprintlens.operators import calendar as cal
 from sprintlens.operators import scope as sc
+from sprintlens.operators.broadcast import checked_broadcast
 from sprintlens.operators.normalize import with_commit_time
-from sprintlens.operators.skew import in_own_stage
 from sprintlens.params import DEFAULT_SCOPE, Scope
 from sprintlens.plans.calendar import CalendarAnalysis
 
@@ -28,24 +28,31 @@ def team_contributions_by_sprint(a: CalendarAnalysis) -> DataFrame:
     """How each team's on-time work was shared: one row per sprint, repository with
     on-time commits, and member, with ``num_commits`` and ``share``.
 
-    Members are all people who committed there by the sprint's deadline.  Each joins
-    the sprints from their first commit on, with no commits at first, and what
-    they did in a sprint is added to that."""
-    keys = ["sprint_id", "repo_name", "folded_name"]
+    Members are all people who committed there by the sprint's deadline.  Each is one
+    row with their first commit and their counts by sprint.  It meets the repository's
+    sprints where it lies, so that a repository with very many members burdens no
+    single task."""
     made = a.on_time_by_sprint().groupBy("sprint_id", "repo_name", "author", "deadline_ts").agg(F.count(F.lit(1)).alias("n"))
-    teams = made.groupBy("sprint_id", "repo_name", "deadline_ts").agg(F.sum("n").alias("total"))
-    first = a.scoped().groupBy("repo_name", "author").agg(F.min("commit_date").alias("first"))
-    first = first.where("first is not null").withColumn("folded_name", fold_name("author"))
-    first = first.groupBy("repo_name", "folded_name").agg(F.min("first").alias("first"))
+    totals = made.groupBy("sprint_id", "repo_name", "deadline_ts").agg(F.sum("n").alias("total"))
+    teams = totals.groupBy("repo_name").agg(F.collect_list(F.struct("sprint_id", "deadline_ts", "total")).alias("sprints"))
+    first = a.scoped().groupBy("repo_name", "author").agg(F.min("commit_date").alias("first")).where("first is not null")
+    person = ["repo_name", fold_name("author").alias("folded_name")]
+    own = made.select("sprint_id", *person, "n").groupBy("repo_name", "folded_name", "sprint_id").agg(F.sum("n").alias("n"))
     members = (
-        in_own_stage(first, "repo_name", "folded_name")
-        .join(in_own_stage(teams, "sprint_id", "repo_name"), "repo_name")
+        first.select(*person, "first")
+        .unionByName(own.select("repo_name", "folded_name", F.struct("sprint_id", "n").alias("own")), allowMissingColumns=True)
+        .groupBy("repo_name", "folded_name")
+        .agg(F.min("first").alias("first"), F.map_from_entries(F.collect_list("own")).alias("own"))
+    )
+    keys = ["sprint_id", "repo_name", "folded_name"]
+    return (
+        members.join(checked_broadcast(teams), "repo_name")
+        .select("repo_name", "folded_name", "first", "own", F.inline("sprints"))
         .where(F.col("first") <= F.col("deadline_ts"))
-        .select(*keys, F.lit(0).cast("long").alias("n"), "total")
+        .select(*keys, F.coalesce(F.col("own")[F.col("sprint_id")], F.lit(0)).alias("num_commits"), "total")
+        .select(*keys, "num_commits", (F.col("num_commits") / F.col("total")).alias("share"))
+        .orderBy(*keys)
     )
-    own = made.select("sprint_id", "repo_name", fold_name("author").alias("folded_name"), "n", F.lit(None).cast("long").alias("total"))
-    both = members.unionByName(own).groupBy(*keys).agg(F.sum("n").alias("num_commits"), F.max("total").alias("total"))
-    return both.select(*keys, "num_commits", (F.col("num_commits") / F.col("total")).alias("share")).orderBy(*keys)
 
 
 def dropped_out_authors(a: CalendarAnalysis, as_of: datetime | None = None) -> DataFrame:

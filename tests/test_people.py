@@ -79,8 +79,12 @@ def test_team_contributions(analysis):
             made = Counter(_fold(a) for r, a, t in SCOPED if r == repo and start <= t <= end)
             for member in {_fold(a) for r, a, t in SCOPED if r == repo and t <= end}:
                 want[i, repo, member] = (made[member], made[member] / sum(made.values()))
-    got = people.team_contributions_by_sprint(analysis).collect()
+    found = people.team_contributions_by_sprint(analysis)
+    got = found.collect()
     assert {tuple(r[:3]): tuple(r[3:]) for r in got} == want and len(got) == len(want)
+    # Once each member stands beside each sprint, no task holds them in an aggregate.
+    above, *below = found._jdf.queryExecution().optimizedPlan().toString().split("Generate inline")
+    assert below and "Aggregate" not in above
 
 
 @pytest.mark.parametrize("as_of", [None, datetime(2025, 2, 20, tzinfo=UTC), datetime(2024, 1, 1, tzinfo=UTC)])
