@@ -33,6 +33,22 @@ class CalendarAnalysis:
         self.commits = with_commit_time(commits)
         self.sprints = sprints
         self.scope = scope
+        self._stored: dict[str, DataFrame] = {}
+
+    def store_absences(self) -> None:
+        """Works out once what the reports on absent people share, for callers that
+        need several of them."""
+        for name, build in (("last", self._pair_last), ("absences", self.absences), ("late repos", self._late_repo_set)):
+            self._stored[name] = build().checkpoint()
+
+    def of_sprints(self, some: DataFrame) -> CalendarAnalysis:
+        """The analysis of the sprints whose ``sprint_id`` is in ``some``, which reads
+        what this one has stored."""
+        found = CalendarAnalysis(self.rows, self.sprints.join(some, "sprint_id", "left_semi"), self.scope)
+        for name, rows in self._stored.items():
+            by_sprint = "sprint_id" in rows.columns
+            found._stored[name] = rows.join(F.broadcast(some), "sprint_id", "left_semi") if by_sprint else rows
+        return found
 
     # ---- calendar -------------------------------------------------------
     def sprint_bounds(self) -> DataFrame:
@@ -64,11 +80,15 @@ class CalendarAnalysis:
         """(author, repo_name, last_commit): the latest scoped commit of each
         author in each repository.  Absence and the late repositories of a
         sprint only depend on these maxima, so both reuse this one shuffle."""
+        if "last" in self._stored:
+            return self._stored["last"]
         return self.timed().groupBy("author", "repo_name").agg(F.max("commit_date").alias("last_commit"))
 
     def absences(self) -> DataFrame:
         """(sprint_id, author, deadline_ts): people with a scoped commit at or
         after the sprint's deadline and none inside ``[S, E)``."""
+        if "absences" in self._stored:
+            return self._stored["absences"]
         last = self._pair_last().groupBy("author").agg(F.max("last_commit").alias("last_commit"))
 
         def build(valid: DataFrame) -> DataFrame:
@@ -109,6 +129,8 @@ class CalendarAnalysis:
         """(sprint_id, repo_name) of repositories with a late commit of an
         absent person: an absent author whose last commit there is at or
         after the deadline.  Works on the maxima, not on the commit rows."""
+        if "late repos" in self._stored:
+            return self._stored["late repos"]
         return (
             self._pair_last()
             .join(self.absences(), "author")

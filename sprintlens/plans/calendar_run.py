@@ -30,6 +30,10 @@ from sprintlens.sources.versions import next_name, publish, read_version, versio
 
 # Reports that depend on commits of any date.
 ANY_DATE_REPORTS = ("late_repo_collaborators", "repo_rosters")
+# Reports that depend on who was absent.
+ABSENCE_REPORTS = {
+    "absent_authors", "late_commits", "late_repos", "late_repo_collaborators", "repo_rosters", "sprint_summary"
+}
 # Where each report of each sprint lies, and what it was made from.
 ENTRIES = (
     "sprint_id long, report_name string, num_rows long, run string, columns string, "
@@ -110,12 +114,14 @@ def run_calendar_reports(
     names = sorted(r.report_name for r in due.select("report_name").distinct().collect())
     if names or not before.join(asked, same, "left_anti").isEmpty():
         run = next_name(spark, os.path.join(out_dir, "versions"))
-        stored = table.read(now)
+        redone = due.select("sprint_id").distinct()
+        analysis = CalendarAnalysis(table.read(now), sprints.join(redone, "sprint_id", "left_semi"), scope)
+        if ABSENCE_REPORTS.intersection(names):
+            analysis.store_absences()
 
         def write(name: str) -> tuple[str, DataFrame]:
             some = due.where(F.col("report_name") == name).select("sprint_id")
-            analysis = CalendarAnalysis(stored, sprints.join(some, "sprint_id", "left_semi"), scope)
-            return _written(FRAMES[name](analysis), name, run, out_dir)
+            return _written(FRAMES[name](analysis.of_sprints(some)), name, run, out_dir)
 
         with ThreadPoolExecutor(PARALLEL_REPORTS) as pool:
             written = dict(zip(names, pool.map(write, names)))

@@ -86,7 +86,9 @@ class CommitTable:
         """Writes ``rows`` as a load and publishes them beside the ``kept`` parts."""
         name = next_name(self.spark, self._versions)
         load = os.path.join(self._loads, f"load={name}")
-        sized = rows.hint("rebalance", "commit_month").write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        # Each task writes a file for each of its months.  A shuffle by month would move
+        # every commit for the sake of fewer files.
+        sized = rows.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         sized.partitionBy("commit_month").parquet(load)
         written = self.spark.read.schema(ROWS).parquet(load).drop("load")
         failed = written.where(F.col("commit_month").isNull() & F.col("date").isNotNull())

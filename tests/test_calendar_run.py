@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from sprintlens.operators import calendar as cal
 from sprintlens.params import Scope, Sprint
 from sprintlens.plans import calendar_run, jobs, runs
 from sprintlens.plans.inputs import STORED_COMMITS
@@ -165,3 +166,12 @@ def test_jobs_read_the_stored_table_that_the_session_names(spark, scratch, sprin
         assert read and all("/parsed/" in f for f in read)
     finally:
         spark.conf.unset(STORED_COMMITS)
+
+
+def test_a_run_works_out_absences_once(spark, scratch, sprints, monkeypatch):
+    table = CommitTable(spark, f"{scratch}/table")
+    table.replace(spark.createDataFrame(COMMITS, COMMITS_SCHEMA))
+    calls, chunks = [], cal.per_calendar_chunk
+    monkeypatch.setattr(cal, "per_calendar_chunk", lambda *a: calls.append(1) or chunks(*a))
+    calendar_run.run_calendar_reports(table, sprints, SCOPE, f"{scratch}/reports")
+    assert len(calls) == 1
