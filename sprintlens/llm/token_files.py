@@ -15,9 +15,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from sprintlens.session import work_dir
 END_TOKEN = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Bytes of text encoded at a time, and pieces of text remembered per Python worker.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 KNOWN_PIECES = 1_000_000
 NEW_PIECES = 20_000
 
@@ -56,6 +56,10 @@ KINDS = np.array(
 PLAIN = re.compile(rb" ?(?:[A-Za-z]+|[0-9]+)")
 
 
+def _packed(ids: Iterable[int]) -> bytes:
+    return array("i", list(ids)).tobytes()
+
+
 class PieceEncoder:
     """Ids of many texts at once.
 
@@ -72,7 +76,8 @@ class PieceEncoder:
         self._model = self._tokenizer.model
         # Strings with an id of their own, which may mix letters and marks.
         self._whole = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[bytes, list[int]] = {}
+        # Ids as packed 32-bit numbers, which take a quarter of a list's memory.
+        self._known: dict[bytes, bytes] = {}
 
     def _learn(self, pieces: Iterable[bytes]) -> None:
         new = [p for p in pieces if p not in self._known]
@@ -83,13 +88,13 @@ class PieceEncoder:
         for piece in new:
             if PLAIN.fullmatch(piece):
                 # The model writes a space as this letter.
-                self._known[piece] = [t.id for t in self._model.tokenize(piece.decode().replace(" ", "Ġ"))]
+                self._known[piece] = _packed(t.id for t in self._model.tokenize(piece.decode().replace(" ", "Ġ")))
             else:
                 mixed.append(piece)
         for start in range(0, len(mixed), NEW_PIECES):
             part = mixed[start : start + NEW_PIECES]
             found = self._tokenizer.encode_batch_fast([p.decode() for p in part], add_special_tokens=False)
-            self._known.update(zip(part, (f.ids for f in found)))
+            self._known.update(zip(part, (_packed(f.ids) for f in found)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and each text's number of ids."""
@@ -116,8 +121,8 @@ class PieceEncoder:
         distinct = pieces.dictionary.to_pylist()
         self._learn(distinct)
         ids = [self._known[p] for p in distinct]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        pool = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        pool = np.frombuffer(b"".join(ids), np.int32)
         index = pieces.indices.to_numpy(zero_copy_only=False)
         per_piece = sizes[index]
         ends = np.concatenate([[0], np.cumsum(per_piece)])

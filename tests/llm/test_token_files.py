@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -41,6 +42,17 @@ def test_pieces_encode_like_whole_texts(tokenizer, tokenizer_path, extra):
         assert ids[end - size : end].tolist() == whole.ids
 
 
+def test_known_pieces_take_little_memory(tokenizer_path):
+    encoder = token_files.PieceEncoder(tokenizer_path)
+    rng = random.Random(3)
+    text = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(50_000))
+    tracemalloc.start()
+    encoder.encode(pa.array([text]))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held / 50_000 < 200
+
+
 def test_files_give_every_document_back(spark, scratch, tokenizer, tokenizer_path):
     texts = [None, "", " ", "long text " * 20_000, *_texts(300)]
     rows = [(7 * i - 50, t, "clash", "clash") for i, t in enumerate(texts)]
